@@ -185,3 +185,138 @@ def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct areas and dates per stored series, for capacity checks."""
     return distinct_estimates(Store(spark, base_dir).observations)
 
+
+# Current readings: the latest release per reading key, NaN as NULL.
+OBSERVATIONS_LATEST_SQL = """
+SELECT obs_id, area_id, series_code, field, obs_date, vintage, loaded_at,
+       CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY area_id, series_code, field, obs_date
+      ORDER BY vintage DESC, loaded_at DESC, obs_id DESC) AS rn
+  FROM observations)
+WHERE rn = 1
+"""
+
+# The purchasing survey as one column per field.
+SERIES_SCAN_SQL = f"""
+WITH r AS ({OBSERVATIONS_LATEST_SQL})
+SELECT area_id, obs_date,
+       max(value) FILTER (WHERE field = 'pct_better') AS pct_better,
+       max(value) FILTER (WHERE field = 'pct_same') AS pct_same,
+       max(value) FILTER (WHERE field = 'pct_worse') AS pct_worse,
+       max(value) FILTER (WHERE field = 'net') AS net,
+       max(value) FILTER (WHERE field = 'index') AS "index"
+FROM r
+WHERE series_code = 'ism_new_orders'
+  AND field IN ('pct_better', 'pct_same', 'pct_worse', 'net', 'index')
+GROUP BY area_id, obs_date
+"""
+
+# Last non-null reading of each quarter for the series collapsed by 'last'.
+RESAMPLE_LAST_SQL = f"""
+WITH r AS ({OBSERVATIONS_LATEST_SQL}),
+q AS (
+  SELECT r.area_id, r.series_code, r.field, r.obs_date, r.value,
+         CAST(date_trunc('quarter', r.obs_date) AS DATE) AS qs
+  FROM r JOIN series_catalog c ON c.series_code = r.series_code AND c.collapse = 'last'
+  WHERE r.value IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY area_id, series_code, field, qs ORDER BY obs_date DESC) AS rn
+  FROM q)
+SELECT area_id, series_code, field,
+       CAST(last_day(qs + INTERVAL 2 MONTH) AS DATE) AS quarter_end,
+       obs_date AS last_obs_date, value
+FROM ranked WHERE rn = 1
+"""
+
+# Normalized claim lines, each distinct line once.
+_CLAIM_LINES_SQL = """
+SELECT DISTINCT upper(regexp_replace(area_code, '^\\s+|\\s+$', '', 'g')) AS area_code,
+       week_text, initial_claims, quarter_text, quarter_start_text, footnote
+FROM claim_weeks
+"""
+
+CLAIMS_QUARTERLY_MEAN_SQL = f"""
+SELECT area_code, CAST(try_strptime(quarter_start_text, '%Y-%m-%d') AS DATE) AS quarter_start,
+       avg(CASE WHEN isnan(initial_claims) THEN NULL ELSE initial_claims END) AS weekly_claims
+FROM ({_CLAIM_LINES_SQL})
+WHERE try_strptime(quarter_start_text, '%Y-%m-%d') IS NOT NULL
+GROUP BY ALL
+HAVING avg(CASE WHEN isnan(initial_claims) THEN NULL ELSE initial_claims END) IS NOT NULL
+"""
+
+CLAIMS_INGEST_SQL = """
+WITH l AS (
+  SELECT upper(regexp_replace(area_code, '^\\s+|\\s+$', '', 'g')) AS area_code,
+         CAST(try_strptime(week_text, '%Y-%m-%d') AS DATE) AS week_end,
+         CASE WHEN isnan(initial_claims) THEN NULL ELSE initial_claims END AS initial_claims
+  FROM claim_weeks)
+SELECT l.area_code, week_end, max(initial_claims) AS initial_claims,
+       CAST(date_trunc('quarter', week_end) AS DATE) AS quarter_start
+FROM l JOIN areas a ON a.area_code = l.area_code
+WHERE week_end IS NOT NULL
+GROUP BY ALL
+"""
+
+INDICATOR_FILES_INGEST_SQL = """
+WITH l AS (
+  SELECT c.series_code, upper(regexp_replace(f.area_code, '^\\s+|\\s+$', '', 'g')) AS area_code,
+         CAST(try_strptime(f.date_text, '%Y-%m-%d') AS DATE) AS obs_date,
+         CASE WHEN isnan(f.value) THEN NULL ELSE f.value END AS value, f.line_no
+  FROM indicator_files f JOIN series_catalog c ON c.source_file = f.file_name),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY series_code, area_code, obs_date ORDER BY line_no DESC) AS rn
+  FROM l WHERE obs_date IS NOT NULL)
+SELECT series_code, area_code, obs_date, value, line_no FROM ranked WHERE rn = 1
+"""
+
+CATALOG_CHECK_SQL = """
+WITH j AS (
+  SELECT o.obs_id, o.area_id, o.series_code, o.obs_date, o.field, o.vintage,
+         c.series_code AS known, c.fields, c.frequency
+  FROM observations o LEFT JOIN series_catalog c ON c.series_code = o.series_code),
+r AS (
+  SELECT obs_id, area_id, series_code, obs_date,
+         CASE WHEN known IS NULL THEN 'unknown_series'
+              WHEN NOT list_contains(fields, field) THEN 'unknown_field'
+              WHEN (frequency = 'M' AND day(obs_date) <> 1)
+                OR (frequency = 'Q' AND obs_date <> CAST(date_trunc('quarter', obs_date) AS DATE))
+                OR (frequency = 'D' AND isodow(obs_date) IN (6, 7)) THEN 'off_calendar'
+              WHEN vintage < obs_date THEN 'vintage_before_period' END AS reason
+  FROM j)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+INDICATOR_COVERAGE_SQL = """
+WITH o AS (
+  SELECT *, isnan(value) AS is_nan FROM observations),
+cur AS (
+  SELECT area_id, series_code, field, obs_date, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY area_id, series_code, field, obs_date
+                                 ORDER BY vintage DESC, loaded_at DESC, obs_id DESC) AS rn
+    FROM o) WHERE rn = 1),
+per_key AS (
+  SELECT area_id, series_code, field, count(*) AS n_rows, min(obs_date) AS first_date,
+         max(obs_date) AS last_date
+  FROM o GROUP BY ALL),
+cur_key AS (
+  SELECT area_id, series_code, field, count(DISTINCT obs_date) AS n_dates,
+         count(*) FILTER (WHERE value IS NULL OR isnan(value)) AS n_null
+  FROM cur GROUP BY ALL),
+rev AS (
+  SELECT area_id, series_code, field, count(*) FILTER (WHERE nv > 1) AS n_revised
+  FROM (SELECT area_id, series_code, field, obs_date, count(DISTINCT vintage) AS nv
+        FROM o GROUP BY ALL) GROUP BY ALL),
+trip AS (
+  SELECT area_id, series_code, field, count(*) AS n_triples
+  FROM (SELECT DISTINCT area_id, series_code, field, obs_date, vintage,
+               CASE WHEN is_nan THEN NULL ELSE value END AS v, coalesce(is_nan, false) AS is_nan
+        FROM o) GROUP BY ALL)
+SELECT p.area_id, p.series_code, p.field, p.n_rows, p.first_date, p.last_date,
+       c.n_dates, c.n_null, r.n_revised, p.n_rows - t.n_triples AS n_repeated
+FROM per_key p
+JOIN cur_key c USING (area_id, series_code, field)
+JOIN rev r USING (area_id, series_code, field)
+JOIN trip t USING (area_id, series_code, field)
+"""

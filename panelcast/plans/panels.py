@@ -231,3 +231,115 @@ SELECT area_id, quarter_start,
             ELSE eq_filled / prev_eq - 1 END AS equity_change
 FROM grown
 """
+
+GDP_GROWTH_TARGET_SQL = f"""
+WITH r AS ({CURRENT_READINGS_SQL}),
+g AS (
+  SELECT area_id, obs_date, value AS gdp,
+         lag(value) OVER (PARTITION BY area_id ORDER BY obs_date) AS prev
+  FROM r WHERE series_code = 'gdp_real' AND field = 'value'),
+grown AS (
+  SELECT area_id, obs_date, gdp,
+         CASE WHEN prev IS NULL OR prev = 0 OR gdp IS NULL THEN NULL
+              ELSE pow(gdp / prev, 4) - 1 END AS growth
+  FROM g)
+SELECT area_id, obs_date, gdp, growth, CAST(sign(growth) AS INTEGER) AS sign FROM grown
+"""
+
+_PANEL_CTE = f"WITH panel AS ({QUARTERLY_PANEL_SQL})\n"
+
+
+def _pct_sql(c: str) -> str:
+    return (
+        f"CASE WHEN lag(f_{c}) OVER w IS NULL OR lag(f_{c}) OVER w = 0 OR f_{c} IS NULL THEN NULL "
+        f"ELSE f_{c} / lag(f_{c}) OVER w - 1 END AS {c}_pct"
+    )
+
+
+PCT_CHANGE_FEATURES_SQL = (
+    _PANEL_CTE
+    + ", filled AS (SELECT area_id, quarter_start, "
+    + ", ".join(
+        f"last_value({c} IGNORE NULLS) OVER (PARTITION BY area_id ORDER BY quarter_start "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS f_{c}"
+        for c in PCT_CHANGE_COLUMNS
+    )
+    + " FROM panel)\nSELECT area_id, quarter_start, "
+    + ", ".join(_pct_sql(c) for c in PCT_CHANGE_COLUMNS)
+    + " FROM filled WINDOW w AS (PARTITION BY area_id ORDER BY quarter_start)"
+)
+
+GROWTH_VS_INDICATORS_SQL = _PANEL_CTE + """
+SELECT area_id, year::VARCHAR || '-Q' || quarter::VARCHAR AS quarter_label, quarter,
+       CAST(quarter_start - DATE '1970-01-01' AS INTEGER) AS days_since_epoch,
+       gdp_growth, ism_neworder, weekly_claims
+FROM panel WHERE quarter_start > DATE '2005-12-31'
+"""
+
+FIRST_ROWS_SQL = _PANEL_CTE + """
+SELECT * FROM (
+  SELECT area_id, CAST(row_number() OVER (PARTITION BY area_id ORDER BY quarter_start) AS INTEGER) AS rank,
+         quarter_start, gdp, gdp_growth
+  FROM panel) WHERE rank <= 5
+"""
+
+LATEST_ROWS_SQL = _PANEL_CTE + """
+SELECT area_id, quarter_start, gdp, gdp_growth, ism_neworder, weekly_claims, equity_change FROM (
+  SELECT *, row_number() OVER (PARTITION BY area_id ORDER BY quarter_start DESC) AS rn FROM panel)
+WHERE rn = 1
+"""
+
+SMALLEST_GROWTH_SQL = _PANEL_CTE + """
+SELECT * FROM (
+  SELECT area_id,
+         CAST(row_number() OVER (PARTITION BY area_id ORDER BY gdp_growth, quarter_start) AS INTEGER) AS rank,
+         quarter_start, gdp_growth
+  FROM panel WHERE gdp_growth IS NOT NULL) WHERE rank <= 5
+"""
+
+SURVEY_ANCHORED_PANEL_SQL = _PANEL_CTE + """,
+masked AS (
+  SELECT area_id, quarter_start, ism_neworder,
+         CASE WHEN ism_neworder IS NOT NULL THEN new_orders END AS new_orders,
+         CASE WHEN ism_neworder IS NOT NULL THEN building_permits END AS building_permits,
+         CASE WHEN ism_neworder IS NOT NULL THEN equity_composite END AS equity_composite,
+         CASE WHEN ism_neworder IS NOT NULL THEN spread_10y_ff END AS spread_10y_ff,
+         CASE WHEN ism_neworder IS NOT NULL THEN consumer_confidence END AS consumer_confidence
+  FROM panel),
+filled AS (
+  SELECT *, last_value(equity_composite IGNORE NULLS) OVER (
+      PARTITION BY area_id ORDER BY quarter_start
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS eq
+  FROM masked),
+lagged AS (
+  SELECT *, lag(eq) OVER (PARTITION BY area_id ORDER BY quarter_start) AS prev_eq FROM filled)
+SELECT area_id, quarter_start, ism_neworder, new_orders, building_permits, equity_composite,
+       spread_10y_ff, consumer_confidence,
+       CASE WHEN prev_eq IS NULL OR prev_eq = 0 OR eq IS NULL THEN NULL ELSE eq / prev_eq - 1 END
+           AS equity_change
+FROM lagged
+"""
+
+EXTENDED_PANEL_SQL = _PANEL_CTE + """,
+lines AS (
+  SELECT c.panel_column, upper(regexp_replace(f.area_code, '^\\s+|\\s+$', '', 'g')) AS area_code,
+         CAST(try_strptime(f.date_text, '%Y-%m-%d') AS DATE) AS obs_date,
+         CASE WHEN isnan(f.value) THEN NULL ELSE f.value END AS value, f.line_no
+  FROM indicator_files f JOIN series_catalog c ON c.source_file = f.file_name),
+best AS (
+  SELECT panel_column, a.area_id, obs_date, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY panel_column, area_code, obs_date ORDER BY line_no DESC) AS rn
+    FROM lines WHERE obs_date IS NOT NULL) l
+  JOIN areas a ON a.area_code = l.area_code
+  WHERE rn = 1)
+SELECT p.*,
+       (SELECT value FROM best b WHERE b.area_id = p.area_id AND b.obs_date = p.quarter_start
+          AND b.panel_column = 'unemployment_rate') AS unemployment_rate,
+       (SELECT value FROM best b WHERE b.area_id = p.area_id AND b.obs_date = p.quarter_start
+          AND b.panel_column = 'core_price_change') AS core_price_change,
+       (SELECT value FROM best b WHERE b.area_id = p.area_id AND b.obs_date = p.quarter_start
+          AND b.panel_column = 'mortgage_service_ratio') AS mortgage_service_ratio,
+       (SELECT value FROM best b WHERE b.area_id = p.area_id AND b.obs_date = p.quarter_start
+          AND b.panel_column = 'housing_months_supply') AS housing_months_supply
+FROM panel p
+"""

@@ -11,6 +11,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = (
@@ -36,6 +37,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, np.ndarray):
+        return [_norm(x) for x in v.tolist()]
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
             v = v.item()
