@@ -341,6 +341,22 @@ def actual_vs_predicted(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def direction_hit_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per area, how often the linear model's held-out prediction has the sign of actual growth.
+
+    Error measures say how far estimates are; this says whether they call the
+    direction (growth or contraction) right. A zero on either side counts as its
+    own sign.
+    """
+    test = imputed_elastic_net_workflow(spark, base_dir)
+    hit = (F.signum("actual") == F.signum("prediction")).cast("int")
+    return test.groupBy("area_id").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.sum(hit).cast("bigint").alias("hits"),
+        F.avg(hit.cast("double")).alias("hit_rate"),
+    )
+
+
 def score_latest_inputs(spark: SparkSession, base_dir: str, fit: en.LinearFit) -> DataFrame:
     store = Store(spark, base_dir)
     latest, _ = latest_submissions(store.nowcast_inputs, store.areas)
