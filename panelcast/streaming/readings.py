@@ -5,17 +5,18 @@ only when its release order (vintage, loaded_at, obs_id) is greater. That rule
 is a maximum, so merging is associative, commutative and idempotent: applying a
 batch twice, applying batches together, or restarting in the middle gives the
 same table as applying each batch once in order. Each merge is one aggregation
-(``max_by`` with map-side partial results) over the stored table and the batch.
+(``max_by`` with map-side partial results) over the batch and the stored rows
+of the buckets the batch touches; other buckets are neither read nor written.
 
 Two drivers of the same merge:
 
 * :func:`apply_load_days` replays a table of observations by the calendar day
   of ``loaded_at``, in day order, recording every day it has applied. Days are
-  committed in groups of consecutive days, so a long history costs a few
-  snapshot writes instead of one per day.
+  committed in groups of consecutive days, so replaying a long history costs a
+  few commits instead of one per day.
 * :func:`stream_current_readings` runs a Structured Streaming query whose
   micro-batches are merged by ``foreachBatch``; the micro-batch id is recorded
-  with the snapshot, so a batch replayed after a restart is skipped.
+  in the table's commit log, so a batch replayed after a restart is skipped.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.sources.store import OBSERVATION_COLUMNS, current_readings
+from panelcast.sources.store import OBSERVATION_COLUMNS, READING_KEY, current_readings
 from panelcast.streaming.snapshots import SnapshotTable
 
 READINGS_SCHEMA = T.StructType(
@@ -45,7 +46,7 @@ READINGS_SCHEMA = T.StructType(
 
 
 def readings_table(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, root, READINGS_SCHEMA)
+    return SnapshotTable(spark, root, READINGS_SCHEMA, bucket_by=list(READING_KEY))
 
 
 def merge_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def apply_load_days(
         inside = [d for d in done if chunk[0] <= d <= chunk[-1]]
         if inside:
             batch = batch.where(~load_day().isin(*inside))
-        table.commit(merge_batch(table.current(), batch), [f"day:{d}" for d in chunk])
+        table.upsert(batch, merge_batch, [f"day:{d}" for d in chunk])
         commits += 1
     return table.current()
 
@@ -120,7 +121,7 @@ def stream_current_readings(
         name = f"stream-batch:{batch_id}"
         if name in table.committed():
             return
-        table.commit(merge_batch(table.current(), batch), [name])
+        table.upsert(batch.select(*OBSERVATION_COLUMNS), merge_batch, [name])
 
     writer = stream.select(*OBSERVATION_COLUMNS).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint
