@@ -134,7 +134,11 @@ def score_grid(spark: SparkSession, train: DataFrame, candidates: list[gb.TreePa
         key = c.fit_key()
         longest[key] = max(longest.get(key, 0), c.rounds)
     by_key = {c.fit_key(): c for c in candidates}
-    work = [(key, f) for key in longest for f in usable]
+    # Deepest and longest fits first, so the concurrent fits finish close together.
+    work = sorted(
+        ((key, f) for key in longest for f in usable),
+        key=lambda kf: (-by_key[kf[0]].max_depth, -longest[kf[0]]),
+    )
 
     def job(key, f):
         params = by_key[key].with_rounds(longest[key])
