@@ -6,20 +6,24 @@ combined map-side, so the shuffle carries one small row per partition) and the
 single result row is then reshaped into one row per column with ``explode``;
 nothing is collected to the driver. Per-key statistics group by the keys.
 
-Exact quantiles use Spark's ``percentile``, which interpolates linearly between
-order statistics at position ``p * (n - 1)``; its buffer holds the distinct
-values of a group, so for very long pooled columns the approximate variants
-(``percentile_approx``) are the scalable choice.
+Exact quantiles interpolate linearly between order statistics at position
+``p * (n - 1)``. Per key (one area's quarters) Spark's ``percentile`` is used:
+its buffer holds a group's distinct values, which a key bounds. Pooled columns
+have no such bound, so :func:`exact_quantiles` finds the order statistics with
+a distributed count, range partitioning and per-partition ranks instead; the
+approximate variants (``percentile_approx``) remain for speed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.workspace import checkpoint_root
+
 
 def _rows_from_structs(df: DataFrame, structs: list[Column], keys: Sequence[str] = ()) -> DataFrame:
     """One output row per struct of each input row (a lazy reshape)."""
@@ -90,8 +94,68 @@ def count_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _rows_from_structs(agg, structs)
 
 
+def exact_quantiles(
+    long: DataFrame, probabilities: Sequence[float], group: str = "column_name", value: str = "value"
+) -> DataFrame:
+    """``(group, p, quantile)``: each group's values interpolated at ``p * (n - 1)``, exactly.
+
+    No group's values are gathered in one place. Distinct values are counted
+    (combined map-side), range-partitioned by (group, value) and checkpointed,
+    so the sampled range bounds are fixed once. The count per partition and
+    group gives each partition's rank offset (one small row per partition and
+    group reaches the driver); a running sum inside each partition gives every
+    distinct value its rank interval; and a join with the small table of needed
+    ranks (groups x probabilities x 2) picks the order statistics. Groups
+    without values have no rows.
+    """
+    spark = long.sparkSession
+    checkpoint_root(spark)
+    counts = long.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(parts, group, value).withColumn("_pid", F.spark_partition_id())
+    ranged = ranged.checkpoint(eager=True)
+    totals = ranged.groupBy("_pid", group).agg(F.sum("_c").alias("_n")).collect()
+    offsets, sizes = [], {}
+    for r in sorted(totals, key=lambda r: (r[group], r["_pid"])):
+        offsets.append((int(r["_pid"]), r[group], sizes.get(r[group], 0)))
+        sizes[r[group]] = sizes.get(r[group], 0) + int(r["_n"])
+    if not sizes:
+        return spark.createDataFrame([], f"{group} string, p double, quantile double")
+    offset_df = spark.createDataFrame(offsets, f"_pid int, {group} string, _offset long")
+    needed = []
+    for g, n in sizes.items():
+        for p in probabilities:
+            h = (n - 1) * float(p)
+            lo, hi = int(h // 1), int(-(-h // 1))
+            needed += [(g, float(p), h, lo, hi, "lo", lo), (g, float(p), h, lo, hi, "hi", hi)]
+    needed_df = spark.createDataFrame(
+        needed, f"{group} string, p double, _h double, _lo long, _hi long, _which string, _rank long"
+    ).withColumnRenamed(group, "_g")
+    w = Window.partitionBy("_pid", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ranged.join(F.broadcast(offset_df), ["_pid", group]).withColumn(
+        "_end", F.col("_offset") + F.sum("_c").over(w) - 1
+    ).withColumn("_start", F.col("_end") - F.col("_c") + 1)
+    hits = ranked.join(
+        F.broadcast(needed_df),
+        (F.col(group) == F.col("_g")) & (F.col("_start") <= F.col("_rank")) & (F.col("_rank") <= F.col("_end")),
+    )
+    picked = hits.groupBy(group, "p", "_h", "_lo", "_hi").agg(
+        F.max(F.when(F.col("_which") == "lo", F.col(value))).alias("_vlo"),
+        F.max(F.when(F.col("_which") == "hi", F.col(value))).alias("_vhi"),
+    )
+    interpolated = F.when(
+        (F.col("_lo") == F.col("_hi")) | (F.col("_vlo") == F.col("_vhi")), F.col("_vlo")
+    ).otherwise(
+        (F.col("_hi") - F.col("_h")) * F.col("_vlo") + (F.col("_h") - F.col("_lo")) * F.col("_vhi")
+    )
+    return picked.select(group, "p", interpolated.alias("quantile"))
+
+
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max per column."""
+    """Count, mean, sample deviation, min, interpolated quartiles and max per column.
+
+    Moments come from one wide aggregation; quartiles from :func:`exact_quantiles`.
+    """
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
@@ -100,7 +164,6 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.avg(x).alias(f"_mean_{i}"),
             F.stddev_samp(x).alias(f"_std_{i}"),
             F.min(x).alias(f"_min_{i}"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"_q_{i}"),
             F.max(x).alias(f"_max_{i}"),
         ]
     agg = df.agg(*aggs)
@@ -111,14 +174,18 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.col(f"_mean_{i}").alias("mean"),
             F.when(F.col(f"_n_{i}") >= 2, F.col(f"_std_{i}")).alias("std"),
             F.col(f"_min_{i}").alias("min"),
-            F.col(f"_q_{i}")[0].alias("q25"),
-            F.col(f"_q_{i}")[1].alias("q50"),
-            F.col(f"_q_{i}")[2].alias("q75"),
             F.col(f"_max_{i}").alias("max"),
         )
         for i, c in enumerate(columns)
     ]
-    return _rows_from_structs(agg, structs)
+    moments = _rows_from_structs(agg, structs)
+    q = exact_quantiles(long_values(df, columns), [0.25, 0.5, 0.75])
+    quartiles = q.groupBy("column_name").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(name) for p, name in
+          ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))]
+    )
+    out = moments.join(quartiles, "column_name", "left")
+    return out.select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def long_values(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -135,21 +202,13 @@ def column_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     it are gathered in ascending order.
     """
     long = long_values(df, columns).where(F.col("value").isNotNull())
-    moments = df.agg(
-        *[F.avg(F.col(c).cast("double")).alias(f"_mean_{i}") for i, c in enumerate(columns)],
-        *[F.median(F.col(c).cast("double")).alias(f"_median_{i}") for i, c in enumerate(columns)],
-    )
-    moments = _rows_from_structs(
-        moments,
-        [
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"_mean_{i}").alias("mean"),
-                F.col(f"_median_{i}").alias("median"),
-            )
-            for i, c in enumerate(columns)
-        ],
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"_mean_{i}") for i, c in enumerate(columns)])
+    means = _rows_from_structs(
+        means,
+        [F.struct(F.lit(c).alias("column_name"), F.col(f"_mean_{i}").alias("mean")) for i, c in enumerate(columns)],
     )
+    medians = exact_quantiles(long, [0.5]).select("column_name", F.col("quantile").alias("median"))
+    moments = means.join(medians, "column_name", "left")
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
     top = counts.groupBy("column_name").agg(F.max("_c").alias("_c"))
     modes = (
