@@ -16,7 +16,7 @@ from panelcast.streaming.readings import apply_load_days, readings_table
 from panelcast.workspace import new_folder
 
 
-def observations_merge(spark: SparkSession, base_dir: str, days_per_commit: int = 1024) -> DataFrame:
+def observations_merge(spark: SparkSession, base_dir: str, days_per_commit: int = 4096) -> DataFrame:
     """Current readings after upserting every load day of the store, in day order."""
     table = readings_table(spark, new_folder(spark, "observations_merge"))
     return apply_load_days(table, Store(spark, base_dir).observations, days_per_commit)

@@ -45,8 +45,8 @@ READINGS_SCHEMA = T.StructType(
 )
 
 
-def readings_table(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, root, READINGS_SCHEMA, bucket_by=list(READING_KEY))
+def readings_table(spark: SparkSession, root: str, buckets: int = 16) -> SnapshotTable:
+    return SnapshotTable(spark, root, READINGS_SCHEMA, bucket_by=list(READING_KEY), buckets=buckets)
 
 
 def merge_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def _committed_days(table: SnapshotTable) -> list:
 def apply_load_days(
     table: SnapshotTable,
     observations: DataFrame,
-    days_per_commit: int = 1024,
+    days_per_commit: int = 4096,
     max_commits: int | None = None,
 ) -> DataFrame:
     """Merge ``observations`` into ``table`` day by day of ``loaded_at``; returns the table.
