@@ -144,7 +144,7 @@ def build_panel(observations: DataFrame, claim_weeks: DataFrame, areas: DataFram
 
 
 def survey_anchored(panel: DataFrame) -> DataFrame:
-    """Original alignment: quarter-end indicators only where the survey has a reading.
+    """Survey-anchored alignment: quarter-end indicators only where the survey has a reading.
 
     The equity change is recomputed on this panel's equity values.
     """
