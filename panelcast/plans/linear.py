@@ -357,6 +357,37 @@ def direction_hit_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def rolling_origin_backtest(
+    spark: SparkSession, base_dir: str, alpha: float = ALPHA, min_history: int = 8
+) -> DataFrame:
+    """Expanding-window evaluation in quarter order, one row per scored quarter.
+
+    For each quarter t with at least ``min_history`` earlier quarters, the pooled
+    penalized linear model is fitted on all earlier quarters and scored on t, so
+    no model sees a quarter after the one it is scored on (random splits do). It
+    all comes from one aggregation of sufficient statistics per quarter (one
+    small row per calendar quarter reaches the driver): the training statistics
+    of a cutoff are the merge of the earlier quarters' statistics, and the error
+    on quarter t follows from t's own statistics, so the rows are read once.
+    """
+    rows = linear_feature_rows(panel(spark, base_dir))
+    per_quarter = en.collect_moments(rows, LINEAR_FEATURES, LABEL, keys=["quarter_start"])
+    out = []
+    history = None
+    for i, q in enumerate(sorted(k[0] for k in per_quarter)):
+        held = per_quarter[(q,)]
+        if history is not None and i >= min_history and held.n:
+            fit = en.fit_from_moments(history, LINEAR_FEATURES, alpha, L1_RATIO)
+            sse = fit.sse(held)
+            mse = sse / held.n
+            out.append((q, i, int(history.n), int(held.n), mse, mse**0.5, en.r2_from(sse, held)))
+        history = held if history is None else history.merge(held)
+    return spark.createDataFrame(
+        out,
+        "quarter_start date, train_quarters int, n_train bigint, n_test bigint, mse double, rmse double, r2 double",
+    )
+
+
 def score_latest_inputs(spark: SparkSession, base_dir: str, fit: en.LinearFit) -> DataFrame:
     store = Store(spark, base_dir)
     latest, _ = latest_submissions(store.nowcast_inputs, store.areas)
