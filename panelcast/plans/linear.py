@@ -23,8 +23,10 @@ from panelcast.operators.series import filled_forward, ordered_window
 from panelcast.operators.topk import skip_first_per_key
 from panelcast.plans.cleaning import trimmed_rows
 from panelcast.plans.ingest import write_table
+from panelcast.plans.panel import build_panel, extend_panel, file_indicators
 from panelcast.plans.panels import QUARTERLY_PANEL_SQL, extended_panel, panel
 from panelcast.sources.nowcast_inputs import NOWCAST_FEATURES, latest_submissions
+from panelcast.sources.store import first_releases
 from panelcast.sources.tables import Store
 from panelcast.workspace import checkpoint_root, new_folder
 
@@ -388,6 +390,31 @@ def rolling_origin_backtest(
     )
 
 
+def nowcast_revision_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per area, how much data revisions move the new-quarter estimate.
+
+    The extended penalized linear model is fitted twice: on the panel built from
+    each reading's first release, and on the panel of current readings. Both
+    score each area's latest submitted features; ``revision_impact`` is the
+    current estimate minus the first-release one.
+    """
+    store = Store(spark, base_dir)
+    files = file_indicators(store.indicator_files, store.series_catalog, store.areas)
+    fits = {}
+    for name, obs in (("first", first_releases(store.observations)), ("current", store.observations)):
+        ext = extend_panel(build_panel(obs, store.claim_weeks, store.areas), files)
+        fits[name], _ = pooled_fit(ext.withColumn("quarter", F.col("quarter").cast("double")), EXTENDED_FEATURES)
+    latest, _ = latest_submissions(store.nowcast_inputs, store.areas)
+    first, current = en.predict_column(fits["first"]), en.predict_column(fits["current"])
+    return latest.select(
+        "area_code",
+        "period_label",
+        first.alias("first_release_estimate"),
+        current.alias("current_estimate"),
+        (current - first).alias("revision_impact"),
+    )
+
+
 def score_latest_inputs(spark: SparkSession, base_dir: str, fit: en.LinearFit) -> DataFrame:
     store = Store(spark, base_dir)
     latest, _ = latest_submissions(store.nowcast_inputs, store.areas)

@@ -59,6 +59,25 @@ def current_readings(
     return out.select(*ordered)
 
 
+def first_releases(
+    observations: DataFrame,
+    columns: Sequence[str] = OBSERVATION_COLUMNS,
+    key: Sequence[str] = READING_KEY,
+) -> DataFrame:
+    """One row per reading key: its first release, the smallest ``(vintage, loaded_at, obs_id)``.
+
+    The store as it looked when each reading first appeared; comparing it with
+    :func:`current_readings` shows what revisions changed. NaN becomes NULL.
+    """
+    carried = [c for c in columns if c not in key]
+    first = F.min_by(F.struct(*carried), release_order()).alias("_first")
+    out = observations.groupBy(*key).agg(first)
+    out = out.select(*key, *[F.col(f"_first.{c}").alias(c) for c in carried])
+    if "value" in carried:
+        out = out.withColumn("value", nan_to_null("value"))
+    return out.select(*[c for c in columns if c in out.columns])
+
+
 def series_fields(series_catalog: DataFrame, series_code: str) -> list[str]:
     """The catalog's field list of one series, in catalog order.
 
