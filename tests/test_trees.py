@@ -83,3 +83,25 @@ def test_curve_cuts_at_best_round():
     assert [r[0] for r in rows] == [1, 2, 3]
     assert rows[-1][3] == math.sqrt(2.0)
     assert min(r[3] for r in rows) == rows[-1][3]
+
+
+def test_cv_curve_laws(spark, sf0001):
+    rows = trees.boosting_cv_curve(spark, sf0001).orderBy("round").collect()
+    assert rows
+    assert [r["round"] for r in rows] == list(range(1, len(rows) + 1))
+    assert rows[-1]["test_rmse_mean"] == min(r["test_rmse_mean"] for r in rows)
+    assert all(r["train_rmse_std"] >= 0 and r["test_rmse_std"] >= 0 for r in rows)
+
+
+def test_recorded_model_laws(spark, sf0001):
+    imp = trees.feature_importance(spark, sf0001).collect()
+    assert sorted(r["feature"] for r in imp) == sorted(trees.TREE_FEATURES)
+    total_splits = sum(r["splits"] for r in imp)
+    assert 0 < total_splits <= 200
+    assert math.isclose(sum(r["gain_share"] for r in imp), 1.0)
+    assert all(r["gain_share"] >= 0 and (r["splits"] > 0 or r["gain_share"] == 0) for r in imp)
+    fitted = trees.boosted_fit(spark, sf0001)
+    stats = fitted.agg(
+        F.avg((F.col("actual") - F.col("prediction")) ** 2).alias("mse"), F.var_pop("actual").alias("var")
+    ).first()
+    assert stats["mse"] < stats["var"]
