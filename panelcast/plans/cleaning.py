@@ -142,3 +142,15 @@ SELECT p.area_id, p.quarter_start,
        coalesce(p.gdp_growth >= 0, false) AS at_least
 FROM panel p LEFT JOIN bounds b USING (area_id)
 """
+
+TRAIN_TEST_SPLIT_SQL = _CASES_SQL + """,
+kept AS (SELECT c.* FROM cases c JOIN bounds b USING (area_id) WHERE c.gdp_growth BETWEEN b.lo AND b.hi),
+drawn AS (
+  SELECT area_id, quarter_start,
+         ('0x' || substr(md5('0:' || CAST(area_id AS VARCHAR) || ':' || CAST(quarter_start AS VARCHAR)), 1, 8))::BIGINT AS d,
+         count(*) OVER (PARTITION BY area_id) AS n
+  FROM kept)
+SELECT area_id, quarter_start,
+       row_number() OVER (PARTITION BY area_id ORDER BY d, quarter_start) <= (n * 3 + 9) // 10 AS is_test
+FROM drawn
+"""

@@ -62,6 +62,7 @@ CASES = {
     "outlier_rows": (cleaning.outlier_rows, cleaning.OUTLIER_ROWS_SQL, ["area_id", "quarter_start"]),
     "growth_band_flags": (cleaning.growth_band_flags, cleaning.GROWTH_BAND_FLAGS_SQL,
                           ["area_id", "quarter_start"]),
+    "train_test_split": (cleaning.train_test_split, cleaning.TRAIN_TEST_SPLIT_SQL, ["area_id", "quarter_start"]),
     "kfold_assign": (cleaning.kfold_assign, cleaning.KFOLD_ASSIGN_SQL, ["area_id", "quarter_start"]),
 }
 
