@@ -288,6 +288,48 @@ def correlations_with(df: DataFrame, target: str, columns: Sequence[str], keys:
     return _rows_from_structs(grouped, structs, keys=keys)
 
 
+def lead_correlations(
+    df: DataFrame,
+    target: str,
+    columns: Sequence[str],
+    keys: Sequence[str],
+    position: str,
+    leads: Sequence[int],
+) -> DataFrame:
+    """Per key, ``(indicator, lead_quarters, r, n_pairs)``: each column against
+    ``target`` read ``lead`` steps later.
+
+    ``position`` is an integer step number (a calendar quarter index, say), so a
+    missing step leaves its pairs out instead of sliding later rows onto it. Every
+    lead is a one-row range frame of the same window, which Spark evaluates in one
+    sort of each key's rows; the aggregate that follows reuses that partitioning.
+    """
+    w = Window.partitionBy(*keys).orderBy(position)
+    shifted = df.select(
+        *keys,
+        *[F.col(c).cast("double").alias(c) for c in columns],
+        *[
+            F.first(F.col(target).cast("double")).over(w.rangeBetween(k, k)).alias(f"_t_{k}")
+            for k in leads
+        ],
+    )
+    aggs = []
+    structs = []
+    for k in leads:
+        for i, c in enumerate(columns):
+            r, n = pearson(c, f"_t_{k}")
+            aggs += [r.alias(f"_r_{k}_{i}"), n.alias(f"_n_{k}_{i}")]
+            structs.append(
+                F.struct(
+                    F.lit(c).alias("indicator"),
+                    F.lit(k).alias("lead_quarters"),
+                    F.col(f"_r_{k}_{i}").alias("r"),
+                    F.col(f"_n_{k}_{i}").cast("bigint").alias("n_pairs"),
+                )
+            )
+    return _rows_from_structs(shifted.groupBy(*keys).agg(*aggs), structs, keys=keys)
+
+
 def quantiles_by_key(
     df: DataFrame,
     column: str,

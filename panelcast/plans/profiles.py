@@ -41,6 +41,9 @@ INDICATORS = (
     "equity_change",
 )
 
+# How many quarters after an indicator reading its growth pair is taken.
+GROWTH_LEADS = (0, 1, 2, 3, 4)
+
 GROWTH_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 GROWTH_QUANTILE_NAMES = ("q05", "q25", "q50", "q75", "q95")
 
@@ -81,6 +84,22 @@ def area_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.correlations_with(panel(spark, base_dir), "gdp_growth", INDICATORS, ["area_id"])
 
 
+def lead_lag_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per area, Pearson r of each indicator with growth 0 to 4 quarters later.
+
+    A leading indicator should correlate with growth that comes after it, not
+    only with growth of the same quarter; lead 0 equals ``area_correlations``.
+    Quarters are matched by calendar, so a quarter missing from the panel drops
+    its pairs rather than pairing readings with the wrong quarter's growth.
+    """
+    p = panel(spark, base_dir).withColumn(
+        "_quarter_index", F.year("quarter_start") * 4 + F.quarter("quarter_start") - 1
+    )
+    return profile.lead_correlations(
+        p, "gdp_growth", INDICATORS, ["area_id"], "_quarter_index", GROWTH_LEADS
+    )
+
+
 def count_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct present values in each panel column."""
     return profile.count_distinct(panel(spark, base_dir), PANEL_COLUMNS)
@@ -211,6 +230,24 @@ AREA_CORRELATIONS_SQL = _panel_cte() + "\nUNION ALL\n".join(
     for c in INDICATORS
 )
 
+LEAD_LAG_CORRELATIONS_SQL = (
+    _panel_cte()
+    + ", numbered AS (SELECT *, year(quarter_start) * 4 + quarter(quarter_start) - 1 AS qn FROM panel),\n"
+    + "pairs AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT a.*, {k} AS lead_quarters, b.gdp_growth AS growth_ahead FROM numbered a "
+        f"LEFT JOIN numbered b ON b.area_id = a.area_id AND b.qn = a.qn + {k}"
+        for k in GROWTH_LEADS
+    )
+    + ")\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT area_id, '{c}' AS indicator, lead_quarters, {_corr_sql(c, 'growth_ahead')} AS r, "
+        f"count(*) FILTER (WHERE {c} IS NOT NULL AND growth_ahead IS NOT NULL) AS n_pairs "
+        f"FROM pairs GROUP BY area_id, lead_quarters"
+        for c in INDICATORS
+    )
+)
+
 GROWTH_QUANTILES_SQL = _panel_cte() + """
 SELECT area_id, count(gdp_growth) AS n,
        quantile_cont(gdp_growth, 0.05) AS q05, quantile_cont(gdp_growth, 0.25) AS q25,

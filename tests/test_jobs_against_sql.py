@@ -50,6 +50,8 @@ CASES = {
                            ["col_a", "col_b"]),
     "area_correlations": (profiles.area_correlations, profiles.AREA_CORRELATIONS_SQL,
                           ["area_id", "indicator"]),
+    "lead_lag_correlations": (profiles.lead_lag_correlations, profiles.LEAD_LAG_CORRELATIONS_SQL,
+                              ["area_id", "indicator", "lead_quarters"]),
     "count_distinct": (profiles.count_distinct, profiles.COUNT_DISTINCT_SQL, ["column_name"]),
     "growth_histogram": (profiles.growth_histogram, profiles.GROWTH_HISTOGRAM_SQL, ["bin"]),
     "growth_quantiles": (profiles.growth_quantiles, profiles.GROWTH_QUANTILES_SQL, ["area_id"]),
