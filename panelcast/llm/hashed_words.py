@@ -48,8 +48,19 @@ def stretches(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * powers(pow(BASE, -1, 1 << 64), size)[starts])
 
 
-def words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of texts without nulls; ``lower`` takes A-Z as a-z."""
+def words(texts: pa.Array, lower: bool = False, at_once: int = 1 << 20) -> Words:
+    """The words of texts without nulls; ``lower`` takes A-Z as a-z.
+
+    About ``at_once`` bytes are worked on together, as each takes some 50 more meanwhile.
+    """
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    parts = np.flatnonzero(np.diff((offsets[:-1] - offsets[0]) // at_once, prepend=-1))
+    found = [some_words(texts[a:b], lower) for a, b in zip(parts, [*parts[1:], len(texts)], strict=True)]
+    counts = [np.diff(f.firsts) for f in found]
+    return Words(np.concatenate([f.names for f in found]), np.cumsum(np.concatenate([[0], *counts])))
+
+
+def some_words(texts: pa.Array, lower: bool) -> Words:
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
