@@ -10,15 +10,21 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Stretches whose ids a worker keeps; when full, it starts anew.
-KEPT_STRETCHES = 600_000
+KEPT_STRETCHES = 900_000
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 SPACE_RUN = re.compile(r"\s ")
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+#: A stretch of only these letters is one piece to the vocabulary, whatever its split pattern's version.
+LATIN_WORD = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+#: Byte-level vocabularies write a byte as its Latin-1 character if that is visible, and the others,
+#: in order, as the characters from 256 on.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = dict(zip((b for b in range(256) if b not in VISIBLE), range(256, 512), strict=False))
 
 
 class ByteEncoder(dict):
@@ -29,10 +35,17 @@ class ByteEncoder(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
         self.tokenizer = Tokenizer.from_file(path)
         self.special = any(t.special for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.space = chr(BYTE_CHARACTERS[32])
         self.tails: dict[str, bytes] = {}
 
     def library(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def one_word(self, word: str) -> bytes:
+        """The same for a space and a word of `LATIN_WORD`, without the steps that cannot change it."""
+        characters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        tokens = self.tokenizer.model.tokenize(self.space + characters)
+        return array("I", [token.id for token in tokens]).tobytes()
 
     def __missing__(self, stretch: str) -> bytes:
         if len(self) >= KEPT_STRETCHES:
@@ -44,6 +57,8 @@ class ByteEncoder(dict):
             if tail not in self.tails:
                 self.tails[tail] = self.library(tail)
             found = self[word] + self.tails[tail]
+        elif LATIN_WORD.fullmatch(stretch):
+            found = self.one_word(stretch)
         else:
             found = self.library(" " + stretch)
         self[stretch] = found

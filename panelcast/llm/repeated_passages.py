@@ -23,6 +23,18 @@ from panelcast.llm.texts import SPACES, documents, join_few, slices, stored
 FAR = 1 << 40
 
 
+def as_runs(places: np.ndarray) -> bytes:
+    """Ascending places as the first and last of each run."""
+    breaks = np.flatnonzero(np.diff(places) != 1)
+    return np.stack([places[np.append(0, breaks + 1)], places[np.append(breaks, -1)]], axis=1).astype(np.int32).tobytes()
+
+
+def from_runs(runs: bytes) -> np.ndarray:
+    first, last = np.frombuffer(runs, np.int32).reshape(-1, 2).T
+    sizes = last - first + 1
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - first, sizes)
+
+
 def anchors(found: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The anchors' names, each document's first one, and each window's anchor by its first word
     (-1 where no window starts)."""
@@ -89,7 +101,7 @@ def without_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", t
         starts = np.cumsum(sizes) - sizes
         firsts = np.searchsorted(at, np.append(starts, sizes.sum()))
         has = np.flatnonzero(np.diff(firsts))
-        places = [(at[firsts[d] : firsts[d + 1]] - starts[d]).astype(np.int32).tobytes() for d in has]
+        places = [as_runs(at[firsts[d] : firsts[d + 1]] - starts[d]) for d in has]
         return pa.table({"doc_id": doc_ids.take(pa.array(has)), "places": pa.array(places, pa.binary())})
 
     schema = f"doc_id {kind}, places binary"
@@ -102,7 +114,7 @@ def without_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", t
             names, firsts, anchor = anchors(found, window)
             common = np.zeros(len(names) + 1, dtype=bool)  # the last is for -1
             for d, places in enumerate(batch.column("places").to_pylist()):
-                common[firsts[d] + np.frombuffer(places, np.int32)] = True
+                common[firsts[d] + from_runs(places)] = True
             starts = np.flatnonzero(common[anchor])
             sizes = np.diff(np.searchsorted(starts, found.firsts))
             names = stretches(found.names, starts, starts + window)
@@ -113,7 +125,7 @@ def without_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", t
     def cuts(doc_ids: pa.Array, sizes: np.ndarray, own: bytes, names: np.ndarray, at: np.ndarray) -> pa.Table:
         firsts = np.searchsorted(at, np.cumsum(np.insert(sizes, 0, 0)))
         starts, has = np.frombuffer(own, np.int32)[at], np.flatnonzero(np.diff(firsts))
-        places = [starts[firsts[d] : firsts[d + 1]].tobytes() for d in has]
+        places = [as_runs(starts[firsts[d] : firsts[d + 1]]) for d in has]
         return pa.table({"doc_id": doc_ids.take(pa.array(has)), "places": pa.array(places, pa.binary())})
 
     suspects = join_few(source, marked, "doc_id").select("doc_id", "text", "places")
@@ -129,7 +141,7 @@ def without_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", t
                 kept = [w for w in text.translate(blanks).split(" ") if w]
                 counts.append(len(kept))
                 if places:
-                    starts = np.frombuffer(places, np.int32)
+                    starts = from_runs(places)
                     depth = np.bincount(starts, minlength=len(kept) + 1) - np.bincount(starts + window, minlength=len(kept) + 1)
                     kept = [kept[i] for i in np.flatnonzero(np.cumsum(depth)[: len(kept)] == 0)]
                 gone.append(counts[-1] - len(kept))

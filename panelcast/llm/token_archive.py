@@ -21,7 +21,7 @@ from panelcast.llm.texts import documents, slices, with_global_start
 #: Ids in a block, if a document does not hold more.
 BLOCK_IDS = 1_000_000
 #: Times that pairs are replaced, and the occurrences in a block that make a pair a rule.
-ROUNDS = 6
+ROUNDS = 4
 FREQUENT = 12
 
 
@@ -38,25 +38,27 @@ def replace_pairs(ids: np.ndarray, ends: np.ndarray, rounds: int = ROUNDS, frequ
     closing[ends[ends > 0] - 1] = True
     kept_ends = ends
     for _ in range(rounds):
-        pairs = np.where(closing[:-1], -1, symbols[:-1] * new + symbols[1:])
-        values, counts = np.unique(pairs, return_counts=True)
-        chosen = values[(counts >= frequent) & (values >= 0)]
-        if not len(chosen):
+        pairs = symbols[:-1] * new + symbols[1:]
+        # Pairs are counted by a hash; of pairs with one hash, the last one may become a rule.
+        slots = (pairs * 0x9E3779B97F4A7C1 >> 40) & 0x3FFFF
+        slots[closing[:-1]] = 1 << 18
+        counts = np.bincount(slots, minlength=(1 << 18) + 1)
+        counts[-1] = 0
+        named = np.zeros(len(counts), dtype=np.int64)
+        named[slots] = pairs
+        found = (counts[slots] >= frequent) & (named[slots] == pairs)
+        if not found.any():
             break
-        # A table by a hash finds each pair's rule; of two pairs with one hash, one waits a round.
-        slot = lambda x: (x * 0x9E3779B1 >> 16) & 0x1FFFFF
-        table = np.full(1 << 21, -1, dtype=np.int64)
-        table[slot(chosen)] = np.arange(len(chosen))
-        rule = table[slot(pairs)]
-        found = (rule >= 0) & (chosen[rule] == pairs)
         # Overlapping pairs stand in a row; from its start, every second one is replaced.
         place = np.arange(len(pairs))
         start = np.maximum.accumulate(np.where(found, -1, place))
         found &= (place - start) % 2 == 1
         at = np.flatnonzero(found)
-        used, numbers = np.unique(rule[at], return_inverse=True)
-        rules.append(np.stack([chosen[used] // new, chosen[used] % new], axis=1))
-        symbols[at] = new + numbers
+        number = np.zeros(len(counts), dtype=np.int64)
+        number[slots[at]] = 1
+        used = named[number > 0]
+        rules.append(np.stack([used // new, used % new], axis=1))
+        symbols[at] = new + (np.cumsum(number) - 1)[slots[at]]
         closing[at] = closing[at + 1]
         stays = np.ones(len(symbols), dtype=bool)
         stays[at + 1] = False
