@@ -1,7 +1,6 @@
 """Cleaning: complete cases, percentile bands, trimming and outlier lists.
 
-Band bounds are aggregated per key and joined back on the key (an equi-join
-whose small side adaptive execution may broadcast once it has measured it).
+Band bounds come from a window per key, so the rows are read once.
 Comparisons are wrapped in ``coalesce(..., false)`` so that "inside" and
 "outside" always partition the input, nulls included.
 """
@@ -10,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,7 +21,7 @@ def complete_cases(df: DataFrame, required: Sequence[str], set_aside: Sequence[s
     return df.drop(*set_aside).na.drop("any", subset=list(required))
 
 
-def percentile_band(
+def with_band(
     df: DataFrame,
     column: str,
     keys: Sequence[str],
@@ -31,16 +30,14 @@ def percentile_band(
     approximate: bool = False,
     accuracy: int = 10000,
 ) -> DataFrame:
-    """``(keys..., lo, hi)``: the lower and upper percentiles of ``column`` per key."""
+    """``df`` with ``lo`` and ``hi``: the lower and upper percentiles of ``column`` per key.
+
+    A window keeps the rows beside their bounds, so the input is read once and not joined to itself.
+    """
     x = F.col(column)
-    present = df.where(x.isNotNull())
-    if approximate:
-        q = F.percentile_approx(x, [lower, upper], accuracy)
-    else:
-        q = F.percentile(x, [lower, upper])
-    return present.groupBy(*keys).agg(q.alias("_q")).select(
-        *keys, F.col("_q")[0].alias("lo"), F.col("_q")[1].alias("hi")
-    )
+    q = F.percentile_approx(x, [lower, upper], accuracy) if approximate else F.percentile(x, [lower, upper])
+    banded = df.withColumn("_q", q.over(Window.partitionBy(*keys)))
+    return banded.withColumns({"lo": F.col("_q")[0], "hi": F.col("_q")[1]}).drop("_q")
 
 
 def in_band(column: str) -> F.Column:
@@ -48,22 +45,6 @@ def in_band(column: str) -> F.Column:
     return F.coalesce(F.col(column).between(F.col("lo"), F.col("hi")), F.lit(False))
 
 
-def with_band(df: DataFrame, bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.join(bounds, list(keys), "left")
-
-
-def trim_to_band(df: DataFrame, column: str, keys: Sequence[str], **band) -> DataFrame:
-    """Rows whose ``column`` lies within the key's band; bounds kept as ``lo`` and ``hi``."""
-    banded = with_band(df, percentile_band(df, column, keys, **band), keys)
-    return banded.where(in_band(column))
-
-
-def outside_band(df: DataFrame, column: str, keys: Sequence[str], **band) -> DataFrame:
-    """Rows whose ``column`` falls outside the key's band (the complement of ``trim_to_band``)."""
-    banded = with_band(df, percentile_band(df, column, keys, **band), keys)
-    return banded.where(~in_band(column))
-
-
 def drop_by_key(df: DataFrame, bad: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove the rows named in ``bad`` (an anti-join on the keys)."""
     return df.join(bad.select(*keys), list(keys), "left_anti")

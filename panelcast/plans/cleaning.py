@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.clean import complete_cases as keep_complete
-from panelcast.operators.clean import in_band, percentile_band, with_band
+from panelcast.operators.clean import in_band, with_band
 from panelcast.operators.sampling import contiguous_folds, train_test_split as split_rows
 from panelcast.plans.panels import QUARTERLY_PANEL_SQL, panel
 
@@ -37,8 +37,7 @@ def complete_rows(p: DataFrame) -> DataFrame:
 def trimmed_rows(p: DataFrame, approximate: bool = False) -> DataFrame:
     """Complete cases within the area's growth band, with the bounds ``lo`` and ``hi``."""
     cases = complete_rows(p)
-    bounds = percentile_band(cases, LABEL, ["area_id"], approximate=approximate)
-    return with_band(cases, bounds, ["area_id"]).where(in_band(LABEL))
+    return with_band(cases, LABEL, ["area_id"], approximate=approximate).where(in_band(LABEL))
 
 
 def complete_cases(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,8 +53,7 @@ def trim_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
 def outlier_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complete cases outside the area's band, with the bounds."""
     cases = complete_rows(panel(spark, base_dir))
-    bounds = percentile_band(cases, LABEL, ["area_id"])
-    banded = with_band(cases, bounds, ["area_id"])
+    banded = with_band(cases, LABEL, ["area_id"])
     return banded.where(~in_band(LABEL)).select("area_id", "quarter_start", LABEL, "lo", "hi")
 
 
@@ -69,8 +67,7 @@ def approx_trim_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
 def growth_band_flags(spark: SparkSession, base_dir: str, threshold: float = 0.0) -> DataFrame:
     """Per panel row: inside and outside the area's band, below and at least a threshold."""
     p = panel(spark, base_dir)
-    bounds = percentile_band(p, LABEL, ["area_id"])
-    banded = with_band(p, bounds, ["area_id"])
+    banded = with_band(p, LABEL, ["area_id"])
     g = F.col(LABEL)
     return banded.select(
         "area_id",
