@@ -1,0 +1,118 @@
+"""Held-out errors of many boosted-tree settings at once, one Spark task per fit.
+
+A distributed fit runs one small job per tree level. On a training set of a few
+megabytes that overhead is nearly all of the time, and a tuning grid pays it for
+every setting. Here the rows, whose number the caller checks, are broadcast once and
+each fit runs within its own task. Larger sets belong in ``boosting.fit``.
+
+The trees follow the rules of MLlib's ``GBTRegressor``: the first tree is fitted to
+the label and counts in full; later ones are fitted to twice the residual and count by
+the learning rate; a feature has at most 32 bins; each node draws its own features.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from panelcast.operators.boosting import TreeParams
+
+MAX_BINS = 32
+
+
+def cut_points(values: np.ndarray) -> np.ndarray:
+    """Thresholds midway between neighbouring values; at quantiles if there are too many."""
+    distinct = np.unique(values)
+    middle = (distinct[1:] + distinct[:-1]) / 2
+    if len(middle) < MAX_BINS:
+        return middle
+    at = np.quantile(values, np.arange(1, MAX_BINS) / MAX_BINS, method="lower")
+    places = np.unique(np.searchsorted(distinct, at))
+    return middle[places[places < len(middle)]]
+
+
+def tree_values(
+    bins: np.ndarray, target: np.ndarray, drawn: np.ndarray, params: TreeParams, rng: np.random.Generator
+) -> np.ndarray:
+    """What a tree grown on the ``drawn`` rows predicts for every row of ``bins``."""
+    n, width = bins.shape
+    value, node, nodes = np.zeros(n), np.zeros(n, dtype=np.int64), 1
+    tried = math.ceil(params.feature_sample * width)
+    least_gain = 1e-12 * float((target[drawn] ** 2).sum())
+    for depth in range(params.max_depth + 1):
+        rows = drawn[node[drawn] >= 0]
+        if not len(rows):
+            break
+        cell = ((node[rows, None] * width + np.arange(width)) * MAX_BINS + bins[rows]).ravel()
+        shape = (nodes, width, MAX_BINS)
+        count = np.bincount(cell, minlength=math.prod(shape)).reshape(shape).cumsum(axis=2)
+        total = np.bincount(cell, np.repeat(target[rows], width), math.prod(shape)).reshape(shape).cumsum(axis=2)
+        node_count, node_total = count[:, :1, -1:], total[:, :1, -1:]
+        inside = np.flatnonzero(node >= 0)
+        value[inside] = (node_total / node_count)[node[inside], 0, 0]
+        if depth == params.max_depth:
+            break
+        left, left_total = count[:, :, :-1], total[:, :, :-1]
+        right, right_total = node_count - left, node_total - left_total
+        gain = left_total**2 / np.maximum(left, 1) + right_total**2 / np.maximum(right, 1) - node_total**2 / node_count
+        offered = rng.random((nodes, width)).argsort(axis=1) < tried
+        gain[(np.minimum(left, right) < params.min_instances) | ~offered[:, :, None]] = -np.inf
+        gain = gain.reshape(nodes, -1)
+        best = gain.argmax(axis=1)
+        splits = gain[np.arange(nodes), best] > least_gain
+        feature, cut = np.divmod(best, MAX_BINS - 1)
+        first_child = np.where(splits, 2 * (splits.cumsum() - 1), -2)
+        parent = node[inside]
+        node[inside] = first_child[parent] + (bins[inside, feature[parent]] > cut[parent])
+        nodes = 2 * int(splits.sum())
+    return value
+
+
+def held_out_errors(
+    x: np.ndarray, y: np.ndarray, held: np.ndarray, params: TreeParams, seed: int
+) -> list[float]:
+    """Mean squared error on the ``held`` rows after 1, 2, ... rounds fitted on the others."""
+    rng = np.random.default_rng(seed)
+    bins = np.column_stack([np.searchsorted(cut_points(c[~held]), c) for c in x.T])
+    train = np.flatnonzero(~held)
+    score, errors = np.zeros(len(y)), []
+    for r in range(params.rounds):
+        drawn = train[rng.random(len(train)) < params.row_sample]
+        if r == 0:
+            score += tree_values(bins, y, drawn, params, rng)
+        else:
+            score += params.learning_rate * tree_values(bins, 2 * (y - score), drawn, params, rng)
+        errors.append(float(((y - score)[held] ** 2).mean()))
+    return errors
+
+
+def fit_side_by_side(
+    rows: DataFrame,
+    key: Sequence[str],
+    features: Sequence[str],
+    label: str,
+    fold: str,
+    fits: Sequence[tuple[TreeParams, int]],
+    seed: int = 0,
+) -> list[list[float]]:
+    """For each ``(parameters, held-out fold)``, the held-out error after every round.
+
+    ``rows`` are broadcast, so check their number first. ``key`` orders them, which makes
+    the result repeatable.
+    """
+    if not fits:
+        return []
+    sc = rows.sparkSession.sparkContext
+    local = rows.orderBy(*key).select(fold, label, *features).toPandas()
+    shared = sc.broadcast(
+        (local[list(features)].to_numpy(dtype=float), local[label].to_numpy(dtype=float), local[fold].to_numpy())
+    )
+
+    def errors(fit):
+        x, y, folds = shared.value
+        return held_out_errors(x, y, folds == fit[1], fit[0], seed)
+
+    return sc.parallelize(fits, len(fits)).map(errors).collect()

@@ -1,0 +1,56 @@
+"""Fits within single tasks give the errors of MLlib's distributed fits."""
+
+from __future__ import annotations
+
+import math
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from panelcast.operators import boosting as gb
+from panelcast.operators.side_by_side import fit_side_by_side
+from panelcast.plans import trees
+
+
+@pytest.fixture(scope="module")
+def halves(spark):
+    random.seed(5)
+    rows = []
+    for i in range(240):
+        a, b, c = random.randrange(20), random.randrange(12), random.randrange(4)
+        rows.append((i, i % 2, float(a), float(b), float(c), 0.3 * a * (b > 5) - c + random.gauss(0, 0.4)))
+    df = spark.createDataFrame(rows, "id bigint, fold int, a double, b double, c double, y double")
+    return gb.assemble(df, ["a", "b", "c"]).cache()
+
+
+@pytest.mark.parametrize("depth", [0, 1, 3])
+def test_errors_equal_the_distributed_fit(halves, depth):
+    params = gb.TreeParams(
+        learning_rate=0.1, max_depth=depth, min_child_weight=2, rounds=8, row_sample=1.0, feature_sample=1.0
+    )
+    fits = [(params, 0), (params, 1)]
+    ours = fit_side_by_side(halves, ["id"], ["a", "b", "c"], "y", "fold", fits)
+    for (_, held), errors in zip(fits, ours):
+        model = gb.fit(halves.where(F.col("fold") != held), "y", params)
+        theirs = gb.staged_mse(model, halves.where(F.col("fold") == held))
+        assert len(errors) == 8
+        assert all(math.isclose(e, t, rel_tol=1e-6) for e, t in zip(errors, theirs))
+
+
+def test_sampled_fits_are_repeatable_and_learn(halves):
+    params = gb.TreeParams(learning_rate=0.1, max_depth=2, rounds=60)
+    first, again = (fit_side_by_side(halves, ["id"], ["a", "b", "c"], "y", "fold", [(params, 0)], 3) for _ in "ab")
+    assert first == again
+    spread = halves.where("fold = 0").agg(F.var_pop("y")).first()[0]
+    assert first[0][-1] < 0.3 * spread
+
+
+def test_workflow_beats_the_constant_forecast(spark, sf001):
+    table = trees.grid_search(spark, sf001).collect()
+    assert len(table) == 360 and [r["rank"] for r in table].count(1) == 1
+    assert all(r["mean_r2"] is not None for r in table)
+    test = trees.boosted_tree_workflow(spark, sf001).collect()
+    train = trees._training_rows(spark, sf001).where("not is_test").agg(F.avg(trees.LABEL)).first()[0]
+    error = sum((r["actual"] - r["prediction"]) ** 2 for r in test)
+    assert error < sum((r["actual"] - train) ** 2 for r in test)
