@@ -41,28 +41,32 @@ def _distances(X: np.ndarray, present: np.ndarray, r: int) -> np.ndarray:
     return d
 
 
-def knn_fill(X: np.ndarray, k: int = 2, donors: np.ndarray | None = None) -> np.ndarray:
+def knn_fill(X: np.ndarray, k: int = 2, past_only: bool = False) -> np.ndarray:
     """Fill NaN cells of ``X`` (rows in tie-break order) by the rules above.
 
-    ``donors`` optionally restricts which rows may donate.
+    With ``past_only`` a row takes nothing from the rows after it, means included.
     """
     out = X.copy()
     present = ~np.isnan(X)
     n = X.shape[0]
-    allowed = np.ones(n, dtype=bool) if donors is None else donors
     col_mean = np.array(
         [X[present[:, c], c].mean() if present[:, c].any() else np.nan for c in range(X.shape[1])]
     )
     order = np.arange(n)
     for r in np.flatnonzero(~present.all(axis=1)):
         d = _distances(X, present, r)
+        if past_only:
+            d[r:] = np.nan
         for c in np.flatnonzero(~present[r]):
-            ok = present[:, c] & ~np.isnan(d) & allowed
+            ok = present[:, c] & ~np.isnan(d)
             ok[r] = False
             if ok.any():
                 idx = np.flatnonzero(ok)
                 ranked = idx[np.lexsort((order[idx], d[idx]))][:k]
                 out[r, c] = X[ranked, c].mean()
+            elif past_only:
+                earlier = X[:r, c][present[:r, c]]
+                out[r, c] = earlier.mean() if len(earlier) else np.nan
             else:
                 out[r, c] = col_mean[c]
     return out
@@ -76,9 +80,11 @@ def knn_impute(
     k: int = 2,
     carry: Sequence[str] = (),
     count_col: str = "n_imputed",
+    past_only: bool = False,
 ) -> DataFrame:
     """Impute ``columns`` within each entity; ``carry`` columns pass through unchanged.
 
+    With ``past_only`` a row is filled from earlier rows alone.
     Returns ``entity..., order, columns..., carry..., n_imputed``.
     """
     entity, columns, carry = list(entity), list(columns), [c for c in carry if c not in columns]
@@ -92,7 +98,7 @@ def knn_impute(
     def impute_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
         X = pdf[columns].to_numpy(dtype=float, na_value=np.nan)
-        filled = knn_fill(X, k)
+        filled = knn_fill(X, k, past_only)
         was_missing = np.isnan(X)
         pdf[columns] = filled
         pdf[count_col] = (was_missing & ~np.isnan(filled)).sum(axis=1).astype("int32")

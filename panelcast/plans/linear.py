@@ -10,6 +10,9 @@ tables beside the job's other outputs.
 
 from __future__ import annotations
 
+from functools import cache
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,11 +77,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def imputed_panel(p: DataFrame) -> DataFrame:
+def imputed_panel(p: DataFrame, past_only: bool = False) -> DataFrame:
     """The eight base indicators imputed per area; growth, quarter and equity change carried."""
-    return knn_impute(
-        p, ["area_id"], "quarter_start", IMPUTED, k=2, carry=[LABEL, "quarter", "equity_change"]
-    )
+    carry = [LABEL, "quarter", "equity_change"]
+    return knn_impute(p, ["area_id"], "quarter_start", IMPUTED, k=2, carry=carry, past_only=past_only)
 
 
 def knn_impute_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,9 +95,9 @@ def approx_knn_impute(spark: SparkSession, base_dir: str, max_donors: int = 1024
     return sampled_donor_impute(p, ["area_id", "quarter_start"], IMPUTED, k=2, max_donors=max_donors)
 
 
-def linear_feature_rows(p: DataFrame) -> DataFrame:
-    """Imputed indicators, their percent changes and the label; first quarter skipped; complete rows."""
-    imp = imputed_panel(p)
+def linear_feature_table(p: DataFrame, past_only: bool = False) -> DataFrame:
+    """Imputed indicators, their percent changes and the label; first quarter skipped."""
+    imp = imputed_panel(p, past_only)
     w = ordered_window(["area_id"], "quarter_start")
     filled = {f"_f_{c}": filled_forward(c, w) for c in PCT_OF_IMPUTED}
     imp = imp.withColumns(filled)
@@ -107,8 +109,12 @@ def linear_feature_rows(p: DataFrame) -> DataFrame:
     ).drop(*filled)
     imp = skip_first_per_key(imp, ["area_id"], "quarter_start")
     imp = imp.withColumn("quarter", F.col("quarter").cast("double"))
-    columns = [LABEL, *LINEAR_FEATURES]
-    return imp.select("area_id", "quarter_start", *columns).na.drop("any", subset=columns)
+    return imp.select("area_id", "quarter_start", LABEL, *LINEAR_FEATURES)
+
+
+def linear_feature_rows(p: DataFrame) -> DataFrame:
+    """The complete rows of :func:`linear_feature_table`."""
+    return linear_feature_table(p).na.drop("any", subset=[LABEL, *LINEAR_FEATURES])
 
 
 def linear_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,6 +149,13 @@ def save_model(spark: SparkSession, fit: en.LinearFit, folder: str) -> None:
     coefficient_rows(spark, fit).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/model")
 
 
+def load_model(spark: SparkSession, folder: str) -> en.LinearFit:
+    """The model that :func:`save_model` wrote below ``folder``."""
+    saved = {r["feature"]: r["coefficient"] for r in spark.read.parquet(f"{folder}/model").collect()}
+    intercept = saved.pop("intercept")
+    return en.LinearFit(intercept, np.array([*saved.values()]), tuple(saved))
+
+
 def pooled_fit(rows: DataFrame, features, alpha: float = ALPHA) -> tuple[en.LinearFit, en.Moments]:
     m = en.collect_moments(rows, features, LABEL)[()]
     return en.fit_from_moments(m, features, alpha, L1_RATIO), m
@@ -362,31 +375,48 @@ def direction_hit_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 def rolling_origin_backtest(
     spark: SparkSession, base_dir: str, alpha: float = ALPHA, min_history: int = 8
 ) -> DataFrame:
-    """Expanding-window evaluation in quarter order, one row per scored quarter.
-
-    For each quarter t with at least ``min_history`` earlier quarters, the pooled
-    penalized linear model is fitted on all earlier quarters and scored on t, so
-    no model sees a quarter after the one it is scored on (random splits do). It
-    all comes from one aggregation of sufficient statistics per quarter (one
-    small row per calendar quarter reaches the driver): the training statistics
-    of a cutoff are the merge of the earlier quarters' statistics, and the error
-    on quarter t follows from t's own statistics, so the rows are read once.
+    """Expanding-window evaluation in quarter order, one row per quarter with growth.
+
+    Each quarter is scored by the pooled penalized linear model fitted on the quarters
+    before it. Scores are null where fewer than ``min_history`` quarters come before.
     """
-    rows = linear_feature_rows(panel(spark, base_dir))
-    per_quarter = en.collect_moments(rows, LINEAR_FEATURES, LABEL, keys=["quarter_start"])
+    return backtest(panel(spark, base_dir), alpha, min_history)
+
+
+def backtest(p: DataFrame, alpha: float = ALPHA, min_history: int = 8) -> DataFrame:
+    """Score every quarter of panel ``p`` with what was known before it.
+
+    Nothing later than a quarter has a part in its score: gaps are filled from earlier
+    quarters alone, and a model uses the features that have values in at least half of
+    the quarters before. Only sums per quarter reach the driver, one aggregation for each
+    set of features that comes into use.
+    """
+    rows = materialize(linear_feature_table(p, past_only=True).where(F.col(LABEL).isNotNull()))
+    present = rows.groupBy("quarter_start").agg(*[(F.count(c) > 0).alias(c) for c in LINEAR_FEATURES])
+    known = sorted(present.collect(), key=lambda r: r["quarter_start"])
+
+    @cache
+    def moments(features):
+        return en.collect_moments(rows, features, LABEL, keys=["quarter_start"])
+
     out = []
-    history = None
-    for i, q in enumerate(sorted(k[0] for k in per_quarter)):
-        held = per_quarter[(q,)]
-        if history is not None and i >= min_history and held.n:
-            fit = en.fit_from_moments(history, LINEAR_FEATURES, alpha, L1_RATIO)
+    for i, row in enumerate(known):
+        features = tuple(f for f in LINEAR_FEATURES if i and 2 * sum(r[f] for r in known[:i]) >= i)
+        by_quarter = moments(features) if features and i >= min_history else {}
+        history = _merge(m for r in known[:i] if (m := by_quarter.get((r["quarter_start"],))))
+        held = by_quarter.get((row["quarter_start"],))
+        counts = (row["quarter_start"], i, int(history.n) if history else 0, int(held.n) if held else 0)
+        if history and held:
+            fit = en.fit_from_moments(history, features, alpha, L1_RATIO)
             sse = fit.sse(held)
             mse = sse / held.n
-            out.append((q, i, int(history.n), int(held.n), mse, mse**0.5, en.r2_from(sse, held)))
-        history = held if history is None else history.merge(held)
-    return spark.createDataFrame(
+            out.append((*counts, len(features), mse, mse**0.5, en.r2_from(sse, held)))
+        else:
+            out.append((*counts, len(features), None, None, None))
+    return rows.sparkSession.createDataFrame(
         out,
-        "quarter_start date, train_quarters int, n_train bigint, n_test bigint, mse double, rmse double, r2 double",
+        "quarter_start date, train_quarters int, n_train bigint, n_test bigint, n_features int, "
+        "mse double, rmse double, r2 double",
     )
 
 
@@ -430,19 +460,24 @@ def nowcast_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(score_latest_inputs(spark, base_dir, fit), f"{out}/nowcasts")
 
 
+def imputed_extended_panel(ext: DataFrame) -> DataFrame:
+    carry = [LABEL, "quarter", "equity_change"]
+    return knn_impute(ext, ["area_id"], "quarter_start", EXTENDED_IMPUTED, k=2, carry=carry)
+
+
+def extended_model_rows(imputed: DataFrame) -> DataFrame:
+    """The complete rows the 13-feature model is fitted on; each area's first quarter is skipped."""
+    rows = skip_first_per_key(imputed, ["area_id"], "quarter_start")
+    rows = rows.withColumn("quarter", F.col("quarter").cast("double"))
+    columns = [LABEL, *EXTENDED_FEATURES]
+    return rows.select("area_id", "quarter_start", *columns).na.drop("any", subset=columns)
+
+
 def extended_nowcast_workflow(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extended panel, per-area imputation of 12 indicators, 13-feature fit, new-quarter estimates."""
     out = new_folder(spark, "extended_nowcast")
-    ext = extended_panel(spark, base_dir)
-    imputed = knn_impute(
-        ext, ["area_id"], "quarter_start", EXTENDED_IMPUTED, k=2, carry=[LABEL, "quarter", "equity_change"]
-    )
-    imputed = write_table(imputed, f"{out}/imputed_panel")
-    train = skip_first_per_key(imputed, ["area_id"], "quarter_start").where(
-        F.col(LABEL).isNotNull() & F.col("quarter").isNotNull() & F.col("equity_change").isNotNull()
-    )
-    train = train.withColumn("quarter", F.col("quarter").cast("double"))
-    fit, _ = pooled_fit(train, EXTENDED_FEATURES)
+    imputed = write_table(imputed_extended_panel(extended_panel(spark, base_dir)), f"{out}/imputed_panel")
+    fit, _ = pooled_fit(extended_model_rows(imputed), EXTENDED_FEATURES)
     save_model(spark, fit, out)
     return write_table(score_latest_inputs(spark, base_dir, fit), f"{out}/nowcasts")
 
