@@ -1,10 +1,4 @@
-"""Incremental maintenance jobs over the observation store.
-
-``observations_merge`` replays the store's observations by load day into a
-current-readings table, committing groups of consecutive days; rerunning it
-finds every day committed and changes nothing, and a stopped run resumes after
-its last committed day.
-"""
+"""Incremental maintenance of the current readings."""
 
 from __future__ import annotations
 
@@ -12,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.plans.ingest import OBSERVATIONS_LATEST_SQL
 from panelcast.sources.tables import Store
-from panelcast.streaming.readings import apply_load_days, readings_table
+from panelcast.streaming.readings import merge_observations, readings_table
 from panelcast.workspace import new_folder
 
 
-def observations_merge(spark: SparkSession, base_dir: str, days_per_commit: int = 4096) -> DataFrame:
-    """Current readings after upserting every load day of the store, in day order."""
-    table = readings_table(spark, new_folder(spark, "observations_merge"))
-    return apply_load_days(table, Store(spark, base_dir).observations, days_per_commit)
+def observations_merge(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Current readings after merging the store's observations into the table at ``table_path``.
+
+    Only observations that the table lacks are written. Without a path a new table is made.
+    """
+    table = readings_table(spark, table_path or new_folder(spark, "observations_merge"))
+    return merge_observations(table, Store(spark, base_dir).observations)
 
 
 # Whatever the batch cut, the merged table is the latest release of every key.

@@ -1,35 +1,18 @@
 """Current readings kept up to date as observation batches and streams arrive.
 
-A batch row replaces the stored row of its key (area, series, field, period)
-only when its release order (vintage, loaded_at, obs_id) is greater. That rule
-is a maximum, so merging is associative, commutative and idempotent: applying a
-batch twice, applying batches together, or restarting in the middle gives the
-same table as applying each batch once in order. Each merge is one aggregation
-(``max_by`` with map-side partial results) over the batch and the stored rows
-of the buckets the batch touches; other buckets are neither read nor written.
-
-Two drivers of the same merge:
-
-* :func:`apply_load_days` replays a table of observations by the calendar day
-  of ``loaded_at``, in day order, recording every day it has applied. Days are
-  committed in groups of consecutive days, so replaying a long history costs a
-  few commits instead of one per day.
-* :func:`stream_current_readings` runs a Structured Streaming query whose
-  micro-batches are merged by ``foreachBatch``; the micro-batch id is recorded
-  in the table's commit log, so a batch replayed after a restart is skipped.
+Of the rows of a key (area, series, field, period) the one with the greatest vintage,
+then load time, then id counts, whatever the order they arrive in.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.sources.store import OBSERVATION_COLUMNS, READING_KEY, current_readings
-from panelcast.streaming.snapshots import SnapshotTable
+from panelcast.sources.store import OBSERVATION_COLUMNS, current_readings
+from panelcast.streaming.appended import AppendedTable
 
 READINGS_SCHEMA = T.StructType(
     [
@@ -43,88 +26,36 @@ READINGS_SCHEMA = T.StructType(
         T.StructField("value", T.DoubleType()),
     ]
 )
+MONTH = "load_month"
 
 
-def readings_table(spark: SparkSession, root: str, buckets: int = 16) -> SnapshotTable:
-    return SnapshotTable(spark, root, READINGS_SCHEMA, bucket_by=list(READING_KEY), buckets=buckets)
-
+def readings_table(spark: SparkSession, path: str) -> AppendedTable:
+    """The readings delivered to ``path``, in one folder for each month of loading."""
+    schema = T.StructType([*READINGS_SCHEMA.fields, T.StructField(MONTH, T.DateType())])
+    return AppendedTable(spark, path, schema, current_readings, MONTH)
 
-def merge_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored current readings updated with a batch of observation rows."""
-    rows = stored.unionByName(batch.select(*OBSERVATION_COLUMNS))
-    return current_readings(rows)
 
+def with_month(rows: DataFrame) -> DataFrame:
+    return rows.select(*OBSERVATION_COLUMNS, F.trunc("loaded_at", "month").alias(MONTH))
 
-def load_day(column: str = "loaded_at") -> F.Column:
-    return F.to_date(F.col(column))
 
+def merge_observations(table: AppendedTable, observations: DataFrame) -> DataFrame:
+    """Add the observations that ``table`` does not hold yet; returns the current readings.
 
-def pending_days(table: SnapshotTable, observations: DataFrame) -> list:
-    """Load days present in ``observations`` and not yet committed, in day order.
-
-    One row per calendar day reaches the driver, however many rows each day holds.
+    Rows are told by ``obs_id`` within the months of loading that occur in ``observations``, so a
+    row that arrives late on a day already merged is added, and a second run adds nothing.
     """
-    done = table.committed()
-    days = observations.select(load_day().alias("day")).distinct().collect()
-    return sorted(r["day"] for r in days if f"day:{r['day']}" not in done)
-
-
-def _committed_days(table: SnapshotTable) -> list:
-    return sorted(date.fromisoformat(b[4:]) for b in table.committed() if b.startswith("day:"))
-
-
-def apply_load_days(
-    table: SnapshotTable,
-    observations: DataFrame,
-    days_per_commit: int = 4096,
-    max_commits: int | None = None,
-) -> DataFrame:
-    """Merge ``observations`` into ``table`` day by day of ``loaded_at``; returns the table.
-
-    Each commit covers a run of consecutive pending days and reads them with a
-    range filter on ``loaded_at`` that reaches the Parquet scan. ``max_commits``
-    stops early (used to exercise restarts); the next call resumes after the
-    last committed day.
-    """
-    days = pending_days(table, observations)
-    done = _committed_days(table)
-    commits = 0
-    for start in range(0, len(days), days_per_commit):
-        if max_commits is not None and commits >= max_commits:
-            break
-        chunk = days[start : start + days_per_commit]
-        lo = F.lit(chunk[0]).cast("timestamp")
-        hi = F.date_add(F.lit(chunk[-1]), 1).cast("timestamp")
-        batch = observations.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))
-        inside = [d for d in done if chunk[0] <= d <= chunk[-1]]
-        if inside:
-            batch = batch.where(~load_day().isin(*inside))
-        table.upsert(batch, merge_batch, [f"day:{d}" for d in chunk])
-        commits += 1
+    rows = with_month(observations)
+    months = [r[0] for r in rows.select(MONTH).distinct().collect()]
+    held = table.rows().where(F.col(MONTH).isin(months)).select("obs_id")
+    new = rows.join(held, "obs_id", "left_anti").select(*rows.columns)
+    if not new.isEmpty():
+        table.append(new)
     return table.current()
 
 
 def stream_current_readings(
-    stream: DataFrame,
-    table: SnapshotTable,
-    checkpoint: str,
-    available_now: bool = True,
+    stream: DataFrame, table: AppendedTable, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start a query merging every micro-batch of ``stream`` into ``table``.
-
-    No watermark is set: a row is merged however late it arrives. The source
-    offsets live in ``checkpoint``; the commit log of ``table`` makes the sink
-    idempotent, so a micro-batch replayed after a failure is not applied twice.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        name = f"stream-batch:{batch_id}"
-        if name in table.committed():
-            return
-        table.upsert(batch.select(*OBSERVATION_COLUMNS), merge_batch, [name])
-
-    writer = stream.select(*OBSERVATION_COLUMNS).writeStream.foreachBatch(merge).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Start a query that adds every row of ``stream`` to ``table``."""
+    return table.follow(with_month(stream), checkpoint, "append", available_now)

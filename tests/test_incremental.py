@@ -1,4 +1,4 @@
-"""Snapshot tables and the load-day merge: restart, reapplication and late rows.
+"""Merged and streamed readings: reruns, rows that come late, and new checkpoints.
 
 Observation rows here are made up for the test.
 """
@@ -10,7 +10,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from panelcast.sources.store import current_readings
-from panelcast.streaming.readings import READINGS_SCHEMA, apply_load_days, readings_table
+from panelcast.streaming.readings import (
+    READINGS_SCHEMA,
+    merge_observations,
+    readings_table,
+    stream_current_readings,
+)
 from panelcast.workspace import new_folder
 
 
@@ -33,36 +38,35 @@ def _rows(df):
     return sorted(tuple(None if isinstance(v, float) and v != v else v for v in r) for r in df.collect())
 
 
-def test_merge_equals_latest_and_resumes(spark):
-    obs = _obs(spark)
+def test_merge_equals_latest_and_a_rerun_writes_nothing(spark):
+    obs, path = _obs(spark), new_folder(spark, "test_merge")
     want = _rows(current_readings(obs))
-    root = new_folder(spark, "test_merge")
-    first = readings_table(spark, root)
-    apply_load_days(first, obs, days_per_commit=2, max_commits=1)
-    assert first.version() == 1
-    resumed = readings_table(spark, root)
-    assert resumed.committed() == first.committed()
-    assert _rows(apply_load_days(resumed, obs, days_per_commit=2)) == want
-    version = resumed.version()
-    again = readings_table(spark, root)
-    assert _rows(apply_load_days(again, obs, days_per_commit=2)) == want
-    assert again.version() == version
+    assert _rows(merge_observations(readings_table(spark, path), obs)) == want
+    files = readings_table(spark, path).rows().inputFiles()
+    assert _rows(merge_observations(readings_table(spark, path), obs)) == want
+    assert readings_table(spark, path).rows().inputFiles() == files
+
+
+def test_a_row_added_to_a_merged_day_is_kept(spark):
+    obs, table = _obs(spark), readings_table(spark, new_folder(spark, "test_same_day"))
+    merge_observations(table, obs.where("obs_id <> 6"))
+    assert table.rows().count() == 6
+    assert _rows(merge_observations(table, obs)) == _rows(current_readings(obs))
+    assert table.rows().count() == 7
 
 
 def test_late_older_vintage_never_overwrites(spark):
-    root = new_folder(spark, "test_late")
-    table = readings_table(spark, root)
-    out = apply_load_days(table, _obs(spark), days_per_commit=1)
-    key = out.where((F.col("area_id") == 7) & (F.col("obs_date") == dt.date(2020, 1, 1))).collect()
-    assert [r["obs_id"] for r in key] == [2] and key[0]["value"] == 1.5
-    nulls = out.where((F.col("area_id") == 7) & (F.col("obs_date") == dt.date(2020, 4, 1))).collect()
-    assert [r["obs_id"] for r in nulls] == [5] and nulls[0]["value"] is None
-
-
-def test_batch_cut_does_not_matter(spark):
-    obs = _obs(spark)
-    results = []
-    for size in (1, 3, 100):
-        table = readings_table(spark, new_folder(spark, f"test_cut_{size}"))
-        results.append(_rows(apply_load_days(table, obs, days_per_commit=size)))
-    assert results[0] == results[1] == results[2]
+    obs, table = _obs(spark), readings_table(spark, new_folder(spark, "test_late"))
+    for i in (2, 1, 3, 5, 4):
+        out = merge_observations(table, obs.where(F.col("obs_id") == i))
+    assert {r["obs_id"]: r["value"] for r in out.collect()} == {2: 1.5, 5: None}
+
+
+def test_a_new_checkpoint_loses_and_repeats_nothing(spark):
+    obs, root = _obs(spark), new_folder(spark, "test_stream")
+    table = readings_table(spark, f"{root}/table")
+    for part, rows in (("a", obs.where("obs_id < 4")), ("b", obs.where("obs_id > 2"))):
+        rows.write.parquet(f"{root}/{part}")
+        stream = spark.readStream.schema(READINGS_SCHEMA).parquet(f"{root}/{part}")
+        stream_current_readings(stream, table, f"{root}/checkpoint-{part}").awaitTermination()
+    assert _rows(table.current()) == _rows(current_readings(obs))
