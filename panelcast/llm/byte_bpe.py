@@ -14,7 +14,7 @@ from array import array
 
 from tokenizers import Tokenizer
 
-#: Stretches whose ids a worker keeps; when full, it starts anew.
+#: Stretches whose ids a task keeps; when full, it starts anew.
 KEPT_STRETCHES = 900_000
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 SPACE_RUN = re.compile(r"\s ")
@@ -27,13 +27,22 @@ VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARACTERS = dict(zip((b for b in range(256) if b not in VISIBLE), range(256, 512), strict=False))
 
 
+@functools.lru_cache(maxsize=1)
+def loaded(path: str) -> Tokenizer:
+    """Kept from task to task, as Spark's Python workers are."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
+    return Tokenizer.from_file(path)
+
+
 class ByteEncoder(dict):
-    """Maps what follows a space to its ids (with that space), as little-endian 32-bit integers."""
+    """Maps what follows a space to its ids (with that space), as little-endian 32-bit integers.
+
+    Each task makes its own, so that a worker gives the memory back before other work follows.
+    """
 
     def __init__(self, path: str):
         super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = loaded(path)
         self.special = any(t.special for t in self.tokenizer.get_added_tokens_decoder().values())
         self.space = chr(BYTE_CHARACTERS[32])
         self.tails: dict[str, bytes] = {}
@@ -71,9 +80,3 @@ class ByteEncoder(dict):
         else:
             first, *rest = text.split(" ")
         return self.library(first) + b"".join(map(self.__getitem__, rest))
-
-
-@functools.lru_cache(maxsize=1)
-def byte_encoder(path: str) -> ByteEncoder:
-    """Kept from task to task, as Spark's Python workers are."""
-    return ByteEncoder(path)

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.byte_bpe import byte_encoder
+from panelcast.llm.byte_bpe import ByteEncoder
 from panelcast.llm.texts import documents, slices, with_global_start
 from panelcast.workspace import new_folder
 
@@ -39,7 +39,7 @@ def pack(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, task, before = byte_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        known, task, before = ByteEncoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in slices(batches):
             ids = [known.encode(text) + end for text in batch.column("text").to_pylist()]
             counts = np.array([len(x) // 4 for x in ids], dtype=np.int64)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.llm.byte_bpe import byte_encoder
+from panelcast.llm.byte_bpe import ByteEncoder
 from panelcast.llm.texts import documents, slices, with_global_start
 
 #: Ids in a block, if a document does not hold more.
@@ -106,7 +106,7 @@ def write(
     kind = source.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, task, before = byte_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        known, task, before = ByteEncoder(tokenizer), TaskContext.get().partitionId(), 0
 
         def block() -> pa.RecordBatch:
             ends = np.cumsum([len(x) // 4 for x in ids])
