@@ -23,10 +23,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.workspace import checkpoint_root
+
 
 def _distances(X: np.ndarray, present: np.ndarray, r: int) -> np.ndarray:
     """Distances from row r to every row; NaN where no column is shared."""
@@ -118,51 +120,56 @@ def sampled_donor_impute(
 ) -> DataFrame:
     """Approximate imputation across entities from a bounded donor sample.
 
-    Donors are the complete rows (all ``columns`` present) with the smallest
-    seeded hash of their key, at most ``max_donors`` of them, so the broadcast
-    set has a fixed size whatever the table size. Each incomplete row takes the
-    mean of its k nearest donors (same distance rule; donors are complete, so
-    every column can be filled); a row with no value at all takes the donors'
-    column means. Rows are processed batch by batch with NumPy;
-    nothing is grouped or shuffled.
+    A column's donors are the rows that have it with the smallest seeded hash of their key, at
+    most ``max_donors`` of them, so the broadcast set has a fixed size whatever the table size.
+    They may lack other columns, so a column that begins late has donors too. A missing value is
+    the mean of the k nearest donors (same distance rule), or of all the column's donors if the
+    row shares no column with any. Rows are filled batch by batch with NumPy, without a shuffle.
     """
     key, columns = list(key), list(columns)
-    cast = df.select(*key, *[F.col(c).cast("double").alias(c) for c in columns])
-    draw = F.xxhash64(F.lit(seed), *[F.col(c) for c in key])
-    complete = cast.na.drop("any", subset=columns)
-    donors_pdf = complete.orderBy(draw, *key).limit(max_donors).select(*columns).toPandas()
-    donors = cast.sparkSession.sparkContext.broadcast(donors_pdf.to_numpy(dtype=float))
+    checkpoint_root(df.sparkSession)
+    cast = df.select(*key, *[F.col(c).cast("double").alias(c) for c in columns]).checkpoint()
+    held = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.lit(i)) for i, c in enumerate(columns)]))
+    drawn = Window.partitionBy("_column").orderBy(F.xxhash64(F.lit(seed), *key), *key)
+    chosen = (
+        cast.withColumn("_column", F.explode(held))
+        .withColumn("_rank", F.row_number().over(drawn))
+        .where(F.col("_rank") <= max_donors)
+        .orderBy("_column", "_rank")
+        .select("_column", *columns)
+        .toPandas()
+    )
+    of_column = [chosen.loc[chosen["_column"] == c, columns].to_numpy(dtype=float) for c in range(len(columns))]
+    donors = cast.sparkSession.sparkContext.broadcast(of_column)
     schema = T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in cast.schema.fields]
         + [T.StructField(count_col, T.IntegerType(), False)]
     )
-    p = len(columns)
 
     def impute_batches(batches):
-        D = donors.value
         for pdf in batches:
             X = pdf[columns].to_numpy(dtype=float, na_value=np.nan)
-            missing = np.isnan(X)
             out = X.copy()
-            incomplete = np.flatnonzero(missing.any(axis=1))
-            # Chunks keep the (rows x donors x columns) work array small.
-            for start in range(0, len(incomplete) if len(D) else 0, 256):
-                rows = incomplete[start : start + 256]
-                Xr = X[rows]
-                pres = ~np.isnan(Xr)
-                m = pres.sum(axis=1)
-                diff = np.where(pres[:, None, :], Xr[:, None, :] - D[None, :, :], 0.0)
-                d2 = (diff * diff).sum(axis=2)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    d = np.sqrt((p / m)[:, None] * d2)
-                nearest = np.argsort(d, axis=1, kind="stable")[:, :k]
-                fills = D[nearest].mean(axis=1)
-                fills[m == 0] = D.mean(axis=0)
-                block = out[rows]
-                block[missing[rows]] = fills[missing[rows]]
-                out[rows] = block
+            for c, D in enumerate(donors.value):
+                missing = np.flatnonzero(np.isnan(X[:, c]))
+                # Chunks keep the (rows x donors x columns) work array small.
+                for start in range(0, len(missing) if len(D) else 0, 256):
+                    rows = missing[start : start + 256]
+                    out[rows, c] = nearest_mean(X[rows], D, c, k)
             pdf[columns] = out
-            pdf[count_col] = (missing & ~np.isnan(out)).sum(axis=1).astype("int32")
+            pdf[count_col] = (np.isnan(X) & ~np.isnan(out)).sum(axis=1).astype("int32")
             yield pdf[[f.name for f in schema.fields]]
 
     return cast.mapInPandas(impute_batches, schema)
+
+
+def nearest_mean(X: np.ndarray, D: np.ndarray, c: int, k: int) -> np.ndarray:
+    """For each row of ``X``, the mean of column ``c`` over its k nearest rows of ``D``."""
+    diff = X[:, None, :] - D[None, :, :]
+    shared = (~np.isnan(diff)).sum(axis=2)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        d = np.where(shared > 0, np.nansum(diff * diff, axis=2) / shared, np.inf)
+    nearest = np.argsort(d, axis=1, kind="stable")[:, :k]
+    near = np.isfinite(np.take_along_axis(d, nearest, axis=1))
+    total = np.where(near, D[nearest, c], 0.0).sum(axis=1)
+    return np.where(near.any(axis=1), total / np.maximum(near.sum(axis=1), 1), D[:, c].mean())

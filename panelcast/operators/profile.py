@@ -16,8 +16,10 @@ approximate variants (``percentile_approx``) remain for speed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,12 @@ def _rows_from_structs(df: DataFrame, structs: list[Column], keys: Sequence[str]
     return df.select(*keys, F.explode(F.array(*structs)).alias("_r")).select(*keys, "_r.*")
 
 
+def _computed_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns as doubles, checkpointed, for statistics that need several passes."""
+    checkpoint_root(df.sparkSession)
+    return df.select(*[F.col(c).cast("double").alias(c) for c in columns]).checkpoint()
+
+
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, null_count, n_rows)`` for each column."""
     agg = df.agg(
@@ -156,6 +164,7 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Moments come from one wide aggregation; quartiles from :func:`exact_quantiles`.
     """
+    df = _computed_once(df, columns)
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
@@ -201,6 +210,7 @@ def column_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     are aggregated, the top count per column is found, and the values reaching
     it are gathered in ascending order.
     """
+    df = _computed_once(df, columns)
     long = long_values(df, columns).where(F.col("value").isNotNull())
     means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"_mean_{i}") for i, c in enumerate(columns)])
     means = _rows_from_structs(
@@ -243,30 +253,50 @@ def pearson(x: str, y: str) -> tuple[Column, Column]:
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(col_a, col_b, r, n_pairs)`` for every ordered pair, the diagonal included."""
-    aggs = []
-    index = {}
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            if j < i:
-                continue
-            r, n = pearson(a, b)
-            index[(i, j)] = len(index)
-            aggs += [r.alias(f"_r_{i}_{j}"), n.alias(f"_n_{i}_{j}")]
-    agg = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).agg(*aggs)
-    structs = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            lo, hi = min(i, j), max(i, j)
-            structs.append(
-                F.struct(
-                    F.lit(a).alias("col_a"),
-                    F.lit(b).alias("col_b"),
-                    F.col(f"_r_{lo}_{hi}").alias("r"),
-                    F.col(f"_n_{lo}_{hi}").cast("bigint").alias("n_pairs"),
-                )
-            )
-    return _rows_from_structs(agg, structs)
+    """``(col_a, col_b, r, n_pairs)`` for every ordered pair, the diagonal included.
+
+    Each task adds up its rows' products as matrices and returns one short row a pair. Values
+    are taken from their column's mean, so that large levels lose no digits. NaN is missing.
+    """
+    size = len(columns)
+    values = _computed_once(df, columns)
+    means = values.agg(*[F.avg(F.nanvl(F.col(c), F.lit(None))) for c in values.columns]).first()
+    origin = np.array([m or 0.0 for m in means])
+    upper = np.triu_indices(size)
+    names = ["low", "high", "n", "x", "y", "xx", "yy", "xy", "x_min", "x_max", "y_min", "y_max"]
+
+    def products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((4, size, size))
+        least, most = np.full((size, size), np.inf), np.full((size, size), -np.inf)
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) - origin
+            held = ~np.isnan(x)
+            for j in range(size):  # the range of each column where column j is present
+                rows, there = x[held[:, j]], held[held[:, j]]
+                least[:, j] = np.minimum(least[:, j], rows.min(axis=0, where=there, initial=np.inf))
+                most[:, j] = np.maximum(most[:, j], rows.max(axis=0, where=there, initial=-np.inf))
+            x, held = np.where(held, x, 0.0), held.astype(float)
+            sums += [held.T @ held, x.T @ held, (x * x).T @ held, x.T @ x]
+        n, x, xx, xy = sums
+        found = [n, x, x.T, xx, xx.T, xy, least, most, least.T, most.T]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, upper), *(pa.array(f[upper]) for f in found)], names)
+
+    total = values.mapInArrow(products, "low long, high long, " + ", ".join(f"{c} double" for c in names[2:]))
+    total = total.groupBy("low", "high").agg(
+        *[F.sum(c).alias(c) for c in names[2:8]],
+        *[(F.min if c.endswith("min") else F.max)(c).alias(c) for c in names[8:]],
+    )
+    spread = lambda squares, a, b: F.col(squares) - F.col(a) * F.col(b) / F.col("n")
+    r = F.try_divide(spread("xy", "x", "y"), F.sqrt(spread("xx", "x", "x") * spread("yy", "y", "y")))
+    varies = (F.col("x_min") < F.col("x_max")) & (F.col("y_min") < F.col("y_max"))
+    pairs = [(a, b, min(i, j), max(i, j)) for i, a in enumerate(columns) for j, b in enumerate(columns)]
+    pairs = df.sparkSession.createDataFrame(pairs, "col_a string, col_b string, low long, high long")
+    return pairs.join(total, ["low", "high"], "left").select(
+        "col_a",
+        "col_b",
+        F.when((F.col("n") >= 2) & varies, r).alias("r"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n_pairs"),
+    )
 
 
 def correlations_with(df: DataFrame, target: str, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
