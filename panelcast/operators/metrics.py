@@ -80,11 +80,3 @@ def regression_metrics(
         "max_error",
         "median_abs_error",
     )
-
-
-def score_expression(intercept: float, coefficients: dict[str, float]) -> Column:
-    """``b0 + sum(b_i * x_i)`` as a column; NULL when any feature is null."""
-    expr = F.lit(float(intercept))
-    for name, b in coefficients.items():
-        expr = expr + F.lit(float(b)) * F.col(name).cast("double")
-    return expr

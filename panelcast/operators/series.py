@@ -71,13 +71,6 @@ def with_pct_changes(
     return out.drop(*filled)
 
 
-def row_ordinal(keys: Sequence[str], order: str | Sequence[str]) -> Column:
-    """Zero-based position of each row within its keys."""
-    order = [order] if isinstance(order, str) else list(order)
-    w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
-    return (F.row_number().over(w) - 1).cast("int")
-
-
 def collapse_last(
     readings: DataFrame,
     keys: Sequence[str],
@@ -105,22 +98,6 @@ def collapse_last(
     )
 
 
-def collapse_mean(
-    readings: DataFrame,
-    keys: Sequence[str],
-    period_col: str,
-    value_col: str = "value",
-    out_col: str = "mean",
-) -> DataFrame:
-    """Mean of the finer readings per period; periods whose mean is null are absent."""
-    return (
-        readings.where(F.col(period_col).isNotNull())
-        .groupBy(*keys, period_col)
-        .agg(F.avg(value_col).alias(out_col))
-        .where(F.col(out_col).isNotNull())
-    )
-
-
 def group_mean(c: str | Column, keys: Sequence[str], group: str) -> Column:
     """The group's mean on each of its rows; a null group key gets NULL."""
     c = as_col(c)

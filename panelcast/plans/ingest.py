@@ -43,9 +43,7 @@ def series_scan(spark: SparkSession, base_dir: str, series_code: str = "ism_new_
 def resample_last(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every series the catalog collapses by ``last``: last non-null reading per quarter."""
     store = Store(spark, base_dir)
-    last_series = F.broadcast(
-        store.series_catalog.where(F.col("collapse") == "last").select("series_code")
-    )
+    last_series = store.series_catalog.where(F.col("collapse") == "last").select("series_code")
     rows = store.observations.join(last_series, "series_code", "left_semi")
     readings = current_readings(rows, columns=("area_id", "series_code", "field", "obs_date", "value"))
     return collapse_last(readings, ["area_id", "series_code", "field"]).select(
@@ -93,13 +91,8 @@ def flag_catalog_breaks(observations: DataFrame, series_catalog: DataFrame) -> D
     Rules in order: ``unknown_series``; ``unknown_field`` (exact match against
     the series' fields); ``off_calendar`` (M: not the 1st of a month; Q: not a
     quarter's first day; D: a Saturday or Sunday); ``vintage_before_period``.
-    The catalog has one row per series and is broadcast.
     """
-    catalog = F.broadcast(
-        series_catalog.select(
-            F.col("series_code").alias("_code"), "fields", "frequency"
-        )
-    )
+    catalog = series_catalog.select(F.col("series_code").alias("_code"), "fields", "frequency")
     joined = observations.join(catalog, observations["series_code"] == catalog["_code"], "left")
     d = F.col("obs_date")
     off_calendar = (
@@ -129,7 +122,7 @@ def coverage(observations: DataFrame) -> DataFrame:
 
     Three stacked aggregations, each combined map-side before its shuffle:
     (key, obs_date, vintage, value) groups count repeated deliveries; (key,
-    obs_date) groups give the current value and the number of vintages; the
+    obs_date) groups give the current value and whether it was revised; the
     (key) level sums them up.
     """
     series_key = ["area_id", "series_code", "field"]
@@ -150,7 +143,7 @@ def coverage(observations: DataFrame) -> DataFrame:
     per_date = triples.groupBy(*series_key, "obs_date").agg(
         F.sum("n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_triples"),
-        F.count_distinct("vintage").alias("n_vintages"),
+        (F.min("vintage") < F.max("vintage")).alias("revised"),
         F.max_by(
             F.col("value"),
             F.struct("vintage", "_last.loaded_at", "_last.obs_id"),
@@ -162,7 +155,7 @@ def coverage(observations: DataFrame) -> DataFrame:
         F.max("obs_date").alias("last_date"),
         F.count(F.lit(1)).alias("n_dates"),
         F.count_if(F.col("current_value").isNull()).alias("n_null"),
-        F.count_if(F.col("n_vintages") > 1).alias("n_revised"),
+        F.count_if("revised").alias("n_revised"),
         (F.sum("n_rows") - F.sum("n_triples")).alias("n_repeated"),
     )
 
