@@ -14,7 +14,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelcast.llm.hashed_words import Words, mixed, stretches, words
 from panelcast.llm.shared_names import block_schema, chunk_blocks, ranges_for, shared
