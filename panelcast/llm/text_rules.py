@@ -7,7 +7,7 @@ lists, symbols between words, capitals throughout or repeated words are far from
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.texts import stored
@@ -63,59 +63,75 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > 3, counted).otherwise(0).cast("long")
 
 
-def distances(docs: DataFrame) -> DataFrame:
+def distances(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """Each ``doc_id``'s ``distance`` from the nearest language of ``lang``, from 0 to 1: the mean of
-    the Jensen-Shannon divergences of its character classes and of its common words."""
-    word = F.explode(word_list(F.col("text")))
-    words = docs.select("doc_id", "lang", word.alias("bin"))
+    the Jensen-Shannon divergences of its character classes and of its common words.
+
+    A language is what its texts that pass the base rules have in common: the mean of its sources'
+    shares, so that one large source weighs no more than a small one.
+    """
+    known = ("doc_id", "lang", "source", "base_failed")
+    words = docs.select("doc_id", F.explode(word_list(F.col("text"))).alias("bin"))
     words = words.withColumn("bin", F.when(F.col("bin").isin(COMMON_WORDS), F.col("bin")).otherwise(""))
-    words = words.groupBy("doc_id", "lang", F.lit(True).alias("by_word"), "bin").agg(F.count("*").alias("n"))
-    counts = {k: F.length("text") - F.length(F.regexp_replace("text", v, "")) for k, v in CHARACTERS.items()}
-    counted = docs.select("doc_id", "lang", F.length("text").alias("all"), *(v.alias(k) for k, v in counts.items()))
-    rest = F.col("all") - sum(F.col(k) for k in counts)
-    classes = F.array(*(F.struct(F.lit(k).alias("bin"), v.cast("long").alias("n")) for k, v in [*((k, F.col(k)) for k in counts), ("", rest)]))
-    classes = counted.select("doc_id", "lang", F.lit(False).alias("by_word"), F.inline(classes)).where("n > 0")
+    words = words.groupBy("doc_id", "bin").agg(F.count("*").alias("n"))
+    words = words.join(counts.select(*known, F.col("n_words").alias("total")), "doc_id").withColumn("by_word", F.lit(True))
+    rest = F.col("n_chars") - sum(F.col(k) for k in CHARACTERS)
+    classes = F.array(*(F.struct(F.lit(k).alias("bin"), v.cast("long").alias("n")) for k, v in [*((k, F.col(k)) for k in CHARACTERS), ("", rest)]))
+    classes = counts.select(*known, F.col("n_chars").alias("total"), F.lit(False).alias("by_word"), F.inline(classes)).where("n > 0")
     bins = stored(words.unionByName(classes), "text-histograms")
 
-    references = bins.where("lang is not null").groupBy("lang", "by_word", "bin").agg(F.sum("n").alias("n"))
-    totals = references.groupBy("lang", "by_word").agg(F.sum("n").alias("total"))
-    references = references.join(totals, ["lang", "by_word"]).select(
-        "by_word", "bin", F.struct("lang", (F.col("n") / F.col("total")).alias("q")).alias("reference")
-    )
-    # One row a bin, with every language's share in it: as many rows as there are words and classes.
+    passed = bins.where("lang is not null and not base_failed")
+    held = passed.groupBy("lang", "source", "by_word", "bin").agg(F.sum("n").alias("n"))
+    of_source = F.col("n") / F.sum("n").over(Window.partitionBy("lang", "source", "by_word"))
+    references = held.withColumn("q", of_source).groupBy("lang", "by_word", "bin").agg(F.sum("q").alias("q"))
+    # Every source adds one to the sum over a language's bins, so this divides by their number.
+    mean = F.col("q") / F.sum("q").over(Window.partitionBy("lang", "by_word"))
+    # One row a bin, with the languages' shares in it: as many rows as there are words and classes.
+    references = references.select("by_word", "bin", F.struct("lang", mean.alias("q")).alias("reference"))
     references = references.groupBy("by_word", "bin").agg(F.collect_list("reference").alias("references"))
-    sizes = bins.groupBy("doc_id", "by_word").agg(F.sum("n").alias("total"))
-    shares = bins.join(sizes, ["doc_id", "by_word"]).join(F.broadcast(references), ["by_word", "bin"], "left")
-    shares = shares.select("doc_id", "by_word", (F.col("n") / F.col("total")).alias("p"), F.explode("references").alias("r"))
+    shares = bins.join(F.broadcast(references), ["by_word", "bin"])
+    shares = shares.select("doc_id", (F.col("n") / F.col("total")).alias("p"), F.explode("references").alias("r"))
     p, q = F.col("p"), F.col("r.q")
-    # A bin that the document lacks adds half the language's share, so the sum starts from a half.
-    part = p * F.log2(2 * p / (p + q)) + q * F.log2(2 * q / (p + q)) - q
-    near = shares.groupBy("doc_id", "r.lang").agg((F.sum(part) / 4 + 0.5).alias("distance"))
+    # A bin that only the document or only the language has adds half its share, so the sum starts from one.
+    part = p * F.log2(2 * p / (p + q)) + q * F.log2(2 * q / (p + q)) - p - q
+    near = shares.groupBy("doc_id", "r.lang").agg((F.sum(part) / 4 + 1).alias("distance"))
     return near.groupBy("doc_id").agg(F.min("distance").alias("distance"))
 
 
 def judge(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
+    source_col: str = "source",
 ) -> DataFrame:
     """Counts and a verdict for each document: ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``distance`` and ``kept``.
 
     Fewer than 50 words or more than half of them repeated fail at once, so only texts long enough
     for a distribution are judged by ``distance``. It is null for texts without words, and if no
-    document has a language nothing is rejected by it. A null text has no words. Ids must be
+    text long enough has a language nothing is rejected by it. A null text has no words. Ids must be
     unique; an empty table gives no rows.
     """
     source = docs.select(
-        F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"), F.col(lang_col).alias("lang")
+        F.col(id_col).alias("doc_id"),
+        F.coalesce(text_col, F.lit("")).alias("text"),
+        F.col(lang_col).alias("lang"),
+        F.col(source_col).alias("source"),
     )
     bare = F.translate("text", " \t\n\x0b\x0c\r", "")
     lines = F.filter(F.split("text", "\n"), lambda x: F.translate(x, " \t\n\x0b\x0c\r", "") != "")
+    matching = lambda pattern: (F.length("text") - F.length(F.regexp_replace("text", pattern, ""))).cast("long")
     counts = source.select(
         "doc_id",
+        "lang",
+        "source",
         word_list(F.col("text")).alias("words"),
         F.length(bare).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(F.regexp_replace("text", r"[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
+        matching(r"[#*$%&|<>]").alias("n_symbols"),
         lines.alias("lines"),
+        F.length("text").cast("long").alias("n_chars"),
+        *(matching(v).alias(k) for k, v in CHARACTERS.items()),
     ).select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
@@ -123,10 +139,15 @@ def judge(
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),
+        "lang",
+        "source",
+        "n_chars",
+        *CHARACTERS,
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    return (
-        counts.join(distances(source), "doc_id", "left")
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (F.coalesce("distance", F.lit(0.0)) <= FARTHEST + SCATTER / F.col("n_words")))
+    counts = stored(counts.withColumn("base_failed", failed), "text-counts")
+    near = F.coalesce("distance", F.lit(0.0)) <= FARTHEST + SCATTER / F.col("n_words")
+    return counts.join(distances(source, counts), "doc_id", "left").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "distance", "base_failed",
+        (~F.col("base_failed") & near).alias("kept"),
     )
