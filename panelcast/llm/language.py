@@ -6,7 +6,6 @@ of its longest letter groups that are known, from four letters down to one.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
@@ -45,15 +44,17 @@ def fit(
     documents_used: int = 20_000,
     words_used: int = 20_000,
 ) -> Model:
-    """Learn from documents with a language: from about ``documents_used`` of them, chosen by a hash of
-    the id, and from each language's ``words_used`` most frequent words. Without any, the model is empty.
+    """Learn from documents with a language: from about ``documents_used`` of each language, chosen by a
+    hash of the id, and from its ``words_used`` most frequent words. A language with fewer documents is
+    used whole, however many the others have. Without any, the model is empty.
     """
-    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, documents_used / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < math.ceil(share * (1 << 20)))
-    words = chosen.select(
-        F.col(lang_col).alias("lang"), F.explode(F.split(F.lower(text_col), r"[^\p{L}]+")).alias("word")
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("hash")
     )
+    drawn = F.ceil(F.least(F.lit(1.0), documents_used / F.count("*")) * (1 << 20))
+    rates = labelled.groupBy("lang").agg(drawn.alias("drawn"))
+    chosen = labelled.join(F.broadcast(rates), "lang").where(F.pmod("hash", F.lit(1 << 20)) < F.col("drawn"))
+    words = chosen.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
     counts = words.where("word <> ''").groupBy("lang", "word").agg(F.count("*").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     rows = counts.withColumn("rank", rank).where(F.col("rank") <= words_used).orderBy("lang", "rank").collect()
