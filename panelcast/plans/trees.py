@@ -7,9 +7,8 @@ every boosting round reads them again.
 
 Tuning fits each distinct parameter set once per fold at the largest round
 count and reads the smaller counts from the staged errors, so the 360-candidate
-grid costs 24 fits per fold rather than 360. Up to ``SIDE_BY_SIDE_ROWS`` training
-rows are broadcast and every fit is one task; beyond that, each fit is distributed by
-MLlib and several run concurrently. Both score all candidates on all rows.
+grid costs 24 fits per fold rather than 360. Each fit is distributed by MLlib, at any
+number of rows, and several run concurrently.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ from pyspark.sql import types as T
 from panelcast.operators import boosting as gb
 from panelcast.operators.metrics import regression_metrics
 from panelcast.operators.sampling import contiguous_folds
-from panelcast.operators.side_by_side import fit_side_by_side
 from panelcast.plans.cleaning import COMPLETE_COLUMNS, LABEL, TREE_FEATURES, split_trimmed, trimmed_rows
 from panelcast.plans.ingest import write_table
 from panelcast.plans.panels import panel
@@ -38,8 +36,6 @@ GRID_DEPTHS = (0, 1, 2, 3, 4, 5, 6, 7)
 GRID_MIN_CHILD_WEIGHTS = (1e-5, 1e-3, 1e-2)
 GRID_ROUNDS = (100, 200, 300, 400, 500)
 GRID_FOLDS = 2
-# Training rows (72 bytes each) that may be broadcast to fit the candidates side by side.
-SIDE_BY_SIDE_ROWS = 200_000
 SPLIT_SEED = 0
 FIT_SEED = 0
 CURVE_FOLDS = 10
@@ -124,14 +120,7 @@ def _label_variance(rows: DataFrame, keys) -> dict:
     return {tuple(r[k] for k in keys): (r["v"], r["n"]) for r in stats}
 
 
-def score_grid(
-    spark: SparkSession,
-    train: DataFrame,
-    candidates: list[gb.TreeParams],
-    folds: int,
-    seed: int,
-    side_by_side_rows: int = SIDE_BY_SIDE_ROWS,
-):
+def score_grid(spark: SparkSession, train: DataFrame, candidates: list[gb.TreeParams], folds: int, seed: int):
     """Mean held-out R2 of every candidate over contiguous per-area folds of ``train``.
 
     Returns ``[(candidate, mean_r2), ...]`` in the candidates' order.
@@ -150,16 +139,12 @@ def score_grid(
         key=lambda kf: (-by_key[kf[0]].max_depth, -longest[kf[0]]),
     )
 
-    fits = [(by_key[key].with_rounds(longest[key]), f) for key, f in work]
-
-    def job(params, f):
+    def job(key, f):
+        params = by_key[key].with_rounds(longest[key])
         model = gb.fit(folded.where(F.col("fold") != f), LABEL, params, seed)
         return gb.staged_mse(model, folded.where(F.col("fold") == f))
 
-    if sum(n for _, n in sizes.values()) <= side_by_side_rows:
-        staged = fit_side_by_side(folded, ["area_id", "quarter_start"], TREE_FEATURES, LABEL, "fold", fits, seed)
-    else:
-        staged = gb.run_concurrently(spark, [lambda p=p, f=f: job(p, f) for p, f in fits])
+    staged = gb.run_concurrently(spark, [lambda k=k, f=f: job(k, f) for k, f in work])
     errors = dict(zip(work, staged))
     out = []
     for c in candidates:

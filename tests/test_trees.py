@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import boosting as gb
+from panelcast.operators.sampling import contiguous_folds
 from panelcast.plans import trees
 from panelcast.workspace import new_folder
 
@@ -105,3 +106,29 @@ def test_recorded_model_laws(spark, sf0001):
         F.avg((F.col("actual") - F.col("prediction")) ** 2).alias("mse"), F.var_pop("actual").alias("var")
     ).first()
     assert stats["mse"] < stats["var"]
+
+
+def test_grid_scores_are_those_of_the_fitted_models(spark, sf0001):
+    train = trees._training_rows(spark, sf0001).where("not is_test")
+    candidates = [gb.TreeParams(learning_rate=0.1, max_depth=2, rounds=r) for r in (3, 6)]
+    folded = contiguous_folds(train, ["area_id"], "quarter_start", 2).cache()
+    expected = [[], []]
+    for f in (0, 1):
+        held = folded.where(F.col("fold") == f)
+        spread = held.agg(F.var_pop(trees.LABEL)).first()[0]
+        errors = gb.staged_mse(gb.fit(folded.where(F.col("fold") != f), trees.LABEL, candidates[1], 0), held)
+        for scores, c in zip(expected, candidates):
+            scores.append(gb.r2_from_mse(errors[c.rounds - 1], spread))
+    scored = trees.score_grid(spark, train, candidates, 2, 0)
+    assert [c for c, _ in scored] == candidates
+    assert all(math.isclose(s, sum(e) / 2, rel_tol=1e-6) for (_, s), e in zip(scored, expected))
+
+
+def test_workflow_beats_the_constant_forecast(spark, sf001):
+    table = trees.grid_search(spark, sf001).collect()
+    assert len(table) == 360 and [r["rank"] for r in table].count(1) == 1
+    assert all(r["mean_r2"] is not None for r in table)
+    test = trees.boosted_tree_workflow(spark, sf001).collect()
+    train = trees._training_rows(spark, sf001).where("not is_test").agg(F.avg(trees.LABEL)).first()[0]
+    error = sum((r["actual"] - r["prediction"]) ** 2 for r in test)
+    assert error < sum((r["actual"] - train) ** 2 for r in test)
