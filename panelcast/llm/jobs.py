@@ -11,12 +11,15 @@ from panelcast.llm import (
     credentials,
     exact_copies,
     language,
+    merge_replay,
     near_copies,
     packing,
     repeated_passages,
+    spelling_variants,
     text_quality,
     text_rules,
     token_archive,
+    vector_codes,
     word_bpe,
 )
 from panelcast.sources.tables import read_table
@@ -108,3 +111,26 @@ def unrepeated_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeated_passages.without_repeats(read_table(spark, base_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256")
     )
+
+
+def spelling_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group the spellings of all documents' words, with a letter dropped from one in 199."""
+    return spelling_variants.group_variants(spelling_variants.word_counts(read_table(spark, base_dir, "documents")))
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compress every vector to four bytes, with its error and a digest of the codebooks."""
+    coded, books = vector_codes.compress(read_table(spark, base_dir, "embeddings"))
+    return vector_codes.with_label_error(coded).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256")
+    )
+
+
+def replayed_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode each document with the many-language rank file, decode it, and digest both."""
+    path = vocabulary("byte_bpe_multi_50k.tiktoken")
+    encoded = merge_replay.encode(read_table(spark, base_dir, "documents"), path)
+    digested = encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return merge_replay.decode(digested, path).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    )
