@@ -124,7 +124,8 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
         for batch in slices(batches):
             languages, scores = [], []
             for text in batch.column("text").to_pylist():
-                words = WORD.findall(text.lower())
+                # The pattern also takes numerals such as "½", which are no letters.
+                words = [w for w in WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
                 if not words or not names:
                     languages.append("und")
                     scores.append(0.0)

@@ -27,7 +27,9 @@ NEVER = 1 << 30
 SHORT = 100
 #: Words whose ids a worker keeps; when full, it starts anew.
 KEPT_WORDS = 500_000
-#: The vocabulary's split pattern for lower-case ASCII text.
+#: What the shortcut below covers: visible characters and the white space that everyone agrees on.
+PLAIN = re.compile(r"[\x20-\x7e\t\n\x0b\x0c\r]*")
+#: The vocabulary's split pattern for such text in lower case.
 ASCII_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
 
 
@@ -65,7 +67,7 @@ class WordEncoder(dict):
 
     def words(self, text: str) -> list[str]:
         """Normalised words, one character for each byte."""
-        if text.isascii():
+        if PLAIN.fullmatch(text):
             return ASCII_SPLIT.findall(text.lower())
         normal = self.tokenizer.normalizer.normalize_str(text)
         return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
