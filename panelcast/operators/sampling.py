@@ -15,6 +15,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.workspace import checkpoint_root
+
 
 def split_hash(seed: int, keys: Sequence[str]) -> Column:
     """Unsigned 32-bit draw from ``md5('seed:k1:k2...')``."""
@@ -61,3 +63,29 @@ def contiguous_folds(df: DataFrame, entity: Sequence[str], order: str, k: int, f
 def shuffled_folds(df: DataFrame, keys: Sequence[str], k: int, seed: int, fold: str = "fold") -> DataFrame:
     """Add ``fold``: a seeded pseudo-random fold per row, independent of partitioning."""
     return df.withColumn(fold, F.pmod(split_hash(seed, keys), F.lit(k)).cast("int"))
+
+
+def global_rank(df: DataFrame, order: Sequence[str | Column], rank: str = "rank") -> DataFrame:
+    """Add ``rank``: each row's place from 0 in the order of ``order`` over the whole table.
+
+    Rows are dealt to sorted ranges, and a row's rank is its place there plus the sizes of the ranges before.
+    The ranges are as many as Spark's partitions, so their sizes fit one small window at any size of the table.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # the bits above are the partition
+    ranged = ranged.withColumns({"_range": F.spark_partition_id(), "_place": place}).checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    firsts = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_first"))
+    ranked = ranged.join(F.broadcast(firsts), "_range")
+    return ranked.withColumn(rank, F.col("_first") + F.col("_place")).select(*df.columns, rank)
+
+
+def even_shuffled_folds(df: DataFrame, keys: Sequence[str], k: int, seed: int, fold: str = "fold") -> DataFrame:
+    """Add ``fold``: seeded pseudo-random folds over all rows, whose sizes differ by at most one, larger ones first.
+
+    Rows with unique ``keys`` get the same fold in any partitioning.
+    """
+    drawn = global_rank(df.withColumn("_draw", split_hash(seed, keys)), ["_draw", *keys], "_rank")
+    return drawn.withColumn(fold, F.pmod("_rank", F.lit(k)).cast("int")).drop("_draw", "_rank")

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from panelcast.operators import boosting as gb
 from panelcast.operators.metrics import regression_metrics
-from panelcast.operators.sampling import contiguous_folds
+from panelcast.operators.sampling import contiguous_folds, even_shuffled_folds
 from panelcast.plans.cleaning import COMPLETE_COLUMNS, LABEL, TREE_FEATURES, split_trimmed, trimmed_rows
 from panelcast.plans.ingest import write_table
 from panelcast.plans.panels import panel
@@ -171,15 +171,16 @@ def ranked_grid(spark: SparkSession, scored) -> DataFrame:
     return spark.createDataFrame(rows, GRID_SCHEMA)
 
 
-def _training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+def training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     split = split_trimmed(panel(spark, base_dir), 0.3, SPLIT_SEED)
     return _cached(gb.assemble(split, TREE_FEATURES))
 
 
-def tune(spark: SparkSession, rows: DataFrame, folder: str):
-    """Score the grid on the training rows, keep the table and refit the winner on all of them."""
+def tune(spark: SparkSession, rows: DataFrame, folder: str, candidates: list[gb.TreeParams] | None = None):
+    """Score the candidates (the whole grid if not given) on the training rows, keep the table and refit
+    the winner on all of them."""
     train = rows.where(~F.col("is_test"))
-    candidates = grid_candidates()
+    candidates = candidates or grid_candidates()
     scored = score_grid(spark, train, candidates, GRID_FOLDS, FIT_SEED)
     table = ranked_grid(spark, scored)
     table = write_table(table, f"{folder}/candidates")
@@ -192,21 +193,23 @@ def tune(spark: SparkSession, rows: DataFrame, folder: str):
     return table, best, model
 
 
-def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
+def grid_search(spark: SparkSession, base_dir: str, candidates: list[gb.TreeParams] | None = None) -> DataFrame:
     """Every tree parameter combination scored by two-fold cross-validated R2, ranked; winner refit."""
-    rows = _training_rows(spark, base_dir)
+    rows = training_rows(spark, base_dir)
     if rows.where(~F.col("is_test")).isEmpty():
         return _empty(spark, GRID_SCHEMA)
-    table, _, _ = tune(spark, rows, new_folder(spark, "grid_search"))
+    table, _, _ = tune(spark, rows, new_folder(spark, "grid_search"), candidates)
     return table
 
 
-def tree_workflow(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
+def tree_workflow(
+    spark: SparkSession, base_dir: str, folder: str, candidates: list[gb.TreeParams] | None = None
+) -> DataFrame:
     """Split, tune, refit, predict the test rows; writes every intermediate result under ``folder``."""
-    rows = _training_rows(spark, base_dir)
+    rows = training_rows(spark, base_dir)
     if rows.where(~F.col("is_test")).isEmpty():
         return _empty(spark, PREDICTION_SCHEMA)
-    _, best, model = tune(spark, rows, folder)
+    _, best, model = tune(spark, rows, folder, candidates)
     chosen = spark.createDataFrame(
         [(best.learning_rate, best.max_depth, best.min_child_weight, best.rounds)],
         "learning_rate double, max_depth int, min_child_weight double, rounds int",
@@ -220,13 +223,15 @@ def tree_workflow(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
     return test
 
 
-def boosted_tree_workflow(spark: SparkSession, base_dir: str) -> DataFrame:
+def boosted_tree_workflow(
+    spark: SparkSession, base_dir: str, candidates: list[gb.TreeParams] | None = None
+) -> DataFrame:
     """Tree entry point: test actuals and predictions of the tuned, refitted boosted model.
 
     Also writes the candidates' scores, the chosen parameters, the model, the
     predictions as keyed CSV files and the test metrics.
     """
-    return tree_workflow(spark, base_dir, new_folder(spark, "boosted_tree_workflow"))
+    return tree_workflow(spark, base_dir, new_folder(spark, "boosted_tree_workflow"), candidates)
 
 
 def export_predictions(df: DataFrame, path: str) -> DataFrame:
@@ -239,13 +244,64 @@ def export_predictions(df: DataFrame, path: str) -> DataFrame:
     return back
 
 
-def prediction_export(spark: SparkSession, base_dir: str) -> DataFrame:
+def prediction_export(
+    spark: SparkSession, base_dir: str, candidates: list[gb.TreeParams] | None = None
+) -> DataFrame:
     """The tree workflow's test predictions written as CSV files with keys, read back unchanged."""
     folder = new_folder(spark, "prediction_export")
-    test = tree_workflow(spark, base_dir, folder)
+    test = tree_workflow(spark, base_dir, folder, candidates)
     return export_predictions(test, f"{folder}/export")
 
 
+def recorded_prediction_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out predictions of the recorded-parameter model as CSV files with keys, read back unchanged."""
+    rows = training_rows(spark, base_dir)
+    train = rows.where(~F.col("is_test"))
+    if train.isEmpty():
+        return _empty(spark, PREDICTION_SCHEMA)
+    folder = new_folder(spark, "recorded_prediction_export")
+    model = gb.fit(train, LABEL, RECORDED, FIT_SEED)
+    test = write_table(predictions(model, rows.where(F.col("is_test"))), f"{folder}/test_predictions")
+    return export_predictions(test, f"{folder}/export")
+
+
+def score_schemes(spark: SparkSession, schemes: dict[str, DataFrame], params: gb.TreeParams, seed: int) -> DataFrame:
+    """Held-out R2 of each scheme's folds (column ``fold``); all fits of all schemes run side by side."""
+    schema = "scheme string, fold int, n_test bigint, r2 double, mean_r2 double"
+    kept = {name: _cached(rows) for name, rows in schemes.items()}
+    sizes = {name: _label_variance(rows, ["fold"]) for name, rows in kept.items()}
+
+    def job(name: str, fold: int) -> float | None:
+        rows = kept[name]
+        train, held = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        if len(sizes[name]) < 2:
+            return None  # nothing to learn from
+        error = (F.col(LABEL) - F.col("prediction")) ** 2
+        mse = gb.fit(train, LABEL, params, seed).transform(held).agg(F.avg(error)).first()[0]
+        return gb.r2_from_mse(mse, sizes[name][(fold,)][0])
+
+    work = [(name, fold) for name in schemes for (fold,) in sorted(sizes[name])]
+    scores = dict(zip(work, gb.run_concurrently(spark, [lambda n=n, f=f: job(n, f) for n, f in work]), strict=True))
+    for rows in kept.values():
+        rows.unpersist()
+    out = []
+    for name, fold in work:
+        present = [s for (n, _), s in scores.items() if n == name and s is not None]
+        mean = sum(present) / len(present) if present else None
+        out.append((name, fold, sizes[name][(fold,)][1], scores[(name, fold)], mean))
+    return spark.createDataFrame(out, schema)
+
+
+def boosted_cross_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out R2 of the recorded-parameter trees over three contiguous and ten shuffled folds of the training rows."""
+    train = training_rows(spark, base_dir).where(~F.col("is_test")).drop("is_test")
+    schemes = {
+        "contiguous": contiguous_folds(train, ["area_id"], "quarter_start", 3),
+        "shuffled": even_shuffled_folds(train, ["area_id", "quarter_start"], 10, SPLIT_SEED),
+    }
+    return score_schemes(spark, schemes, RECORDED, FIT_SEED)
+
+
 def _curve_rows(staged_train, staged_test, patience: int):
     rounds = min(len(s) for s in staged_train + staged_test)
     rows = []

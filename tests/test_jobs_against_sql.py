@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from panelcast.plans import cleaning, ingest, panels, profiles
+from panelcast.plans import cleaning, ingest, panels, profiles, real_time
 
 CASES = {
     "observations_latest": (ingest.observations_latest, ingest.OBSERVATIONS_LATEST_SQL,
@@ -40,6 +40,7 @@ CASES = {
     "first_rows": (panels.first_rows, panels.FIRST_ROWS_SQL, ["area_id", "rank"]),
     "latest_rows": (panels.latest_rows, panels.LATEST_ROWS_SQL, ["area_id"]),
     "smallest_growth": (panels.smallest_growth, panels.SMALLEST_GROWTH_SQL, ["area_id", "rank"]),
+    "real_time_panel": (real_time.real_time_panel, real_time.REAL_TIME_PANEL_SQL, ["area_id", "quarter_start"]),
     "null_counts": (profiles.null_counts, profiles.NULL_COUNTS_SQL, ["column_name"]),
     "non_null_counts": (profiles.non_null_counts, profiles.NON_NULL_COUNTS_SQL,
                         ["gdp_sign", "column_name"]),

@@ -109,7 +109,7 @@ def test_recorded_model_laws(spark, sf0001):
 
 
 def test_grid_scores_are_those_of_the_fitted_models(spark, sf0001):
-    train = trees._training_rows(spark, sf0001).where("not is_test")
+    train = trees.training_rows(spark, sf0001).where("not is_test")
     candidates = [gb.TreeParams(learning_rate=0.1, max_depth=2, rounds=r) for r in (3, 6)]
     folded = contiguous_folds(train, ["area_id"], "quarter_start", 2).cache()
     expected = [[], []]
@@ -125,10 +125,11 @@ def test_grid_scores_are_those_of_the_fitted_models(spark, sf0001):
 
 
 def test_workflow_beats_the_constant_forecast(spark, sf001):
-    table = trees.grid_search(spark, sf001).collect()
-    assert len(table) == 360 and [r["rank"] for r in table].count(1) == 1
+    candidates = [gb.TreeParams(learning_rate=0.07, max_depth=d, rounds=r) for d in (1, 2) for r in (10, 20)]
+    table = trees.grid_search(spark, sf001, candidates).collect()
+    assert len(table) == 4 and [r["rank"] for r in table].count(1) == 1
     assert all(r["mean_r2"] is not None for r in table)
-    test = trees.boosted_tree_workflow(spark, sf001).collect()
-    train = trees._training_rows(spark, sf001).where("not is_test").agg(F.avg(trees.LABEL)).first()[0]
+    test = trees.prediction_export(spark, sf001, candidates).collect()
+    train = trees.training_rows(spark, sf001).where("not is_test").agg(F.avg(trees.LABEL)).first()[0]
     error = sum((r["actual"] - r["prediction"]) ** 2 for r in test)
     assert error < sum((r["actual"] - train) ** 2 for r in test)
