@@ -15,17 +15,21 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.byte_bpe import BEFORE_SPACE, LATIN_WORD, SPACE_RUN
+from panelcast.llm.byte_bpe import LATIN_WORD, PUNCTUATION
 from panelcast.llm.texts import documents, slices
 
 #: The split pattern that the public byte-level rank files are used with.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Stretches whose ids a worker keeps; when full, it starts anew.
 KEPT_STRETCHES = 900_000
+#: A space with white space after it, for Arrow; and where to cut texts that have one: before single spaces.
+SPACE_RUN = r" [\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+BEFORE_SPACE = regex.compile(r"(?<=[^\s\x1c-\x1f\x85])(?= )")
 #: Marks what begins a text; no valid text holds this character.
 START = "\ud800"
 
@@ -175,38 +179,67 @@ class ReplayedWords(dict):
 
     def learn(self, stretches: set[str]) -> None:
         """Add the ids of stretches; the distinct words in them are merged together."""
-        whole, cut = [], {}
+        letters, ended, cut = set(), [], {}
         for stretch in stretches:
-            if LATIN_WORD.fullmatch(stretch):
-                whole.append(stretch)
-            else:
+            word = stretch.rstrip(PUNCTUATION)
+            if not LATIN_WORD.fullmatch(word):
                 cut[stretch] = self.split.findall(stretch[1:] if stretch[:1] == START else " " + stretch)
-        pieces = [*{piece for found in cut.values() for piece in found}]
+                continue
+            letters.add(word)
+            if word != stretch:  # what follows the letters is one more word
+                ended.append((stretch, word, stretch[len(word) :]))
+        whole = [*letters.difference(self)]
+        pieces = [*{piece for found in cut.values() for piece in found}.union(tail for _, _, tail in ended)]
         ids, ends = self.ranks.replay([*((" " + word).encode() for word in whole), *map(str.encode, pieces)])
         ids, ends = ids.astype("<u4").tobytes(), [0, *(4 * ends).tolist()]
         known = [ids[a:b] for a, b in zip(ends, ends[1:], strict=False)]
         self.update(zip(whole, known, strict=False))
         found = dict(zip(pieces, known[len(whole) :], strict=True))
+        self.update((stretch, self[word] + found[tail]) for stretch, word, tail in ended)
         self.update((stretch, b"".join(map(found.__getitem__, words))) for stretch, words in cut.items())
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [stretches_of(text) for text in texts]
-        new = set().union(*parts).difference(self)
+    def known(self, stretches: list[str]) -> list[bytes]:
+        new = set(stretches).difference(self)
         if len(self) + len(new) > KEPT_STRETCHES:
             self.clear()
-            new = set().union(*parts)
+            new = set(stretches)
         self.learn(new)
-        return [b"".join(map(self.__getitem__, found)) for found in parts]
+        return [*map(self.__getitem__, stretches)]
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts (without nulls) in one array, and how many each text has.
 
-def stretches_of(text: str) -> list[str]:
-    """Cut at each single space between words: no word of the split pattern crosses it."""
-    if SPACE_RUN.search(text) or text[:1] == " ":
-        first, *rest = BEFORE_SPACE.split(text)
-        return [START + first, *(x[1:] for x in rest)]
-    found = text.split(" ")
-    found[0] = START + found[0]
-    return found
+        Texts are cut at their spaces, which no word of the split pattern crosses unless white space follows;
+        texts with such places are cut one by one. Only distinct stretches become Python objects.
+        """
+        uneven = pc.match_substring_regex(texts, SPACE_RUN).to_numpy(zero_copy_only=False)
+        cut = pc.split_pattern(texts, " ")
+        if uneven.any():
+            rows = [BEFORE_SPACE.split(text) for text in texts.filter(pa.array(uneven)).to_pylist()]
+            rows = pa.array([[row[0], *(x[1:] for x in row[1:])] for row in rows], pa.list_(pa.string()))
+            place = np.where(uneven, len(texts) + np.cumsum(uneven) - 1, np.arange(len(texts)))
+            cut = pa.concat_arrays([cut, rows]).take(pa.array(place))
+        sizes = pc.list_value_length(cut).to_numpy(zero_copy_only=False).astype(np.int64)
+        coded = cut.flatten().dictionary_encode()
+        at = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        first = np.cumsum(sizes) - sizes  # every text has a stretch, if only an empty one
+        names = coded.dictionary.to_pylist()
+        begun = [START + names[i] for i in at[first].tolist()]
+        at[first] = len(names) + np.arange(len(first))
+        found = self.known(names + begun)
+        ids = np.frombuffer(b"".join(found), "<u4")
+        counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, counts = (np.cumsum(counts) - counts)[at], counts[at]
+        ends = np.cumsum(counts)
+        out = ids[np.arange(counts.sum()) + np.repeat(starts - ends + counts, counts)]
+        return out, np.add.reduceat(counts, first) if len(first) else counts
+
+
+def as_binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """One binary value for each of ``sizes``, in elements of ``values``."""
+    offsets = np.zeros(len(sizes) + 1, dtype=np.int32)
+    np.cumsum(sizes * values.itemsize, out=offsets[1:])
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
 @functools.lru_cache(maxsize=1)
@@ -226,11 +259,10 @@ def encode(docs: DataFrame, ranks: str, pattern: str = SPLIT, id_col: str = "doc
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = replayed_words(ranks, pattern)
-        for batch in slices(batches):
-            ids = known.encode(batch.column("text").to_pylist())
-            counts = pa.array([len(x) // 4 for x in ids], pa.int64())
+        for batch in slices(batches, limit=8 << 20):
+            ids, counts = known.encode(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), counts, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"]
+                [batch.column("doc_id"), pa.array(counts), as_binary(ids, counts)], ["doc_id", "n_tokens", "ids"]
             )
 
     kind = source.schema["doc_id"].dataType.simpleString()
@@ -242,11 +274,18 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
     others = [c for c in encoded.columns if c != "ids"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = token_bytes(ranks).__getitem__
+        tokens = token_bytes(ranks)
+        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        starts, letters = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(tokens), np.uint8)
         for batch in slices(batches, "ids"):
-            texts = [b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in batch.column("ids").to_pylist()]
+            held = [x or b"" for x in batch.column("ids").to_pylist()]
+            ids = np.frombuffer(b"".join(held), "<u4")
+            ends = np.cumsum(np.append(0, sizes[ids]))
+            places = np.arange(ends[-1]) + np.repeat(starts[ids] - ends[:-1], sizes[ids])
+            last = np.cumsum([0, *(len(x) // 4 for x in held)])
+            texts = as_binary(letters[places], np.diff(ends[last]))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in others), pa.array(texts, pa.binary())], [*others, "decoded"]
+                [*(batch.column(c) for c in others), texts], [*others, "decoded"]
             )
 
     kinds = ", ".join(f"`{c}` {encoded.schema[c].dataType.simpleString()}" for c in others)

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -37,8 +38,9 @@ def random_texts(count: int) -> list[str]:
 def test_replayed_merges_equal_the_library():
     known, expected = merge_replay.ReplayedWords(rank_file(), merge_replay.SPLIT), library()
     texts = [*random_texts(5000), "", "a" * 5000, " " * 300, "ab" * 3000, "<|endoftext|> x"]
-    for text, ids in zip(texts, known.encode(texts), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == expected.encode_ordinary(text)
+    ids, counts = known.encode(pa.array(texts))
+    for text, found in zip(texts, np.split(ids, np.cumsum(counts)[:-1]), strict=True):
+        assert found.tolist() == expected.encode_ordinary(text)
 
 
 def test_replayed_documents_decode_to_their_bytes(spark):
