@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.operators import elastic_net as en
+from panelcast.operators import pooled_impute
 from panelcast.operators.impute import knn_impute, sampled_donor_impute
 from panelcast.operators.metrics import regression_metrics
 from panelcast.operators.sampling import contiguous_folds, train_test_split
@@ -95,6 +96,11 @@ def approx_knn_impute(spark: SparkSession, base_dir: str, max_donors: int = 1024
     return sampled_donor_impute(p, ["area_id", "quarter_start"], IMPUTED, k=2, max_donors=max_donors)
 
 
+def pooled_knn_impute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing panel indicators filled from the two most similar quarters of any area, searched exactly."""
+    return pooled_impute.pooled_knn_impute(panel(spark, base_dir), ["area_id", "quarter_start"], IMPUTED)
+
+
 def linear_feature_table(p: DataFrame, past_only: bool = False) -> DataFrame:
     """Imputed indicators, their percent changes and the label; first quarter skipped."""
     imp = imputed_panel(p, past_only)

@@ -165,6 +165,11 @@ def file_indicators(
 ) -> DataFrame:
     """The four file indicators, one column each, per (area_id, obs_date)."""
     readings, _ = parse_lines(indicator_files, series_catalog)
+    return wide_indicators(readings, areas)
+
+
+def wide_indicators(readings: DataFrame, areas: DataFrame) -> DataFrame:
+    """:func:`file_indicators` from lines that are parsed already."""
     readings = readings.where(F.col("series_code").isin(*FILE_INDICATORS.values()))
     ids = areas.select("area_id", F.col("area_code"))
     keyed = readings.join(ids, "area_code")
