@@ -14,8 +14,10 @@ from array import array
 
 from tokenizers import Tokenizer
 
-#: Stretches whose ids a task keeps; when full, it starts anew.
-KEPT_STRETCHES = 900_000
+#: Bytes that an encoder's remembered stretches may take, and what each takes besides its text and ids.
+#: When full, it starts anew.
+KEPT_BYTES = 200 << 20
+ENTRY_BYTES = 150
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 SPACE_RUN = re.compile(r"\s ")
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
@@ -37,7 +39,7 @@ def loaded(path: str) -> Tokenizer:
 class ByteEncoder(dict):
     """Maps what follows a space to its ids (with that space), as little-endian 32-bit integers.
 
-    Each task makes its own, so that a worker gives the memory back before other work follows.
+    A task that makes its own gives the memory back before other work follows; see `kept_encoder`.
     """
 
     def __init__(self, path: str):
@@ -46,6 +48,7 @@ class ByteEncoder(dict):
         self.special = any(t.special for t in self.tokenizer.get_added_tokens_decoder().values())
         self.space = chr(BYTE_CHARACTERS[32])
         self.tails: dict[str, bytes] = {}
+        self.held = 0
 
     def library(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -57,9 +60,10 @@ class ByteEncoder(dict):
         return array("I", [token.id for token in tokens]).tobytes()
 
     def __missing__(self, stretch: str) -> bytes:
-        if len(self) >= KEPT_STRETCHES:
+        if self.held > KEPT_BYTES:
             self.clear()
             self.tails.clear()
+            self.held = 0
         word = stretch.rstrip(PUNCTUATION)
         if word != stretch and word[-1:].isalnum() and not (self.special and "|>" in stretch):
             tail = stretch[len(word) :]
@@ -71,6 +75,7 @@ class ByteEncoder(dict):
         else:
             found = self.library(" " + stretch)
         self[stretch] = found
+        self.held += len(stretch) + len(found) + ENTRY_BYTES
         return found
 
     def encode(self, text: str) -> bytes:
@@ -80,3 +85,9 @@ class ByteEncoder(dict):
         else:
             first, *rest = text.split(" ")
         return self.library(first) + b"".join(map(self.__getitem__, rest))
+
+
+@functools.lru_cache(maxsize=1)
+def kept_encoder(path: str) -> ByteEncoder:
+    """An encoder that a worker keeps from task to task, for jobs that mostly encode."""
+    return ByteEncoder(path)

@@ -88,6 +88,20 @@ def view(rows: np.ndarray, labels: np.ndarray) -> View:
     return View(mean, scale, logistic((rows - mean) / scale, labels))
 
 
+def new_lessons(chance: np.ndarray, known: dict[int, float], share: float) -> dict[int, float]:
+    """The documents that a teacher is surest of, with their labels, without those that the pupil has.
+
+    ``chance`` is each document's chance of being good by the teacher; ``share`` of the lessons are good ones.
+    """
+    found, new = {}, np.ones(len(chance), dtype=bool)
+    new[[*known]] = False
+    for label, sure, part in ((1.0, chance, share), (0.0, 1 - chance, 1 - share)):
+        few = max(1, int(len(chance) / 20 * part))
+        surest = np.argsort(-np.where(new, sure, 0), kind="stable")[:few]
+        found |= {int(i): label for i in surest if new[i] and sure[i] > 0.95}
+    return found
+
+
 def fit(
     featured: DataFrame, labels: DataFrame, rounds: int = 5, labelled_used: int = 20_000, unlabelled_used: int = 20_000
 ) -> Quality:
@@ -123,12 +137,8 @@ def fit(
             break
         for teacher, pupil in (("text", "page"), ("page", "text")):
             chance = 1 / (1 + np.exp(-np.clip(views[teacher].score(more[teacher]), -30, 30)))
-            for label, sure in ((1.0, chance), (0.0, 1 - chance)):
-                # As many of each kind as its share of the labels asks for.
-                few = max(1, int(len(chance) / 20 * (own == label).mean()))
-                for i in np.argsort(-sure, kind="stable")[:few]:
-                    if sure[i] > 0.95:
-                        taught[pupil].setdefault(int(i), label)
+            # As many of each kind as its share of the labels asks for.
+            taught[pupil] |= new_lessons(chance, taught[pupil], (own == 1).mean())
     judged = held if held.any() else ~held
     scores = np.column_stack([views["text"].score(text[judged]), views["page"].score(page[judged])])
     return Quality(views["text"], views["page"], logistic(scores, known[judged].astype(float)))

@@ -68,10 +68,19 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def one_row_each(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """One row for each id, any of them; rows without an id all stay."""
+def one_row_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each id once, without losing a text; rows without an id all stay.
+
+    Rows that repeat both id and text stay once. Of different texts under one id, one keeps it and the
+    others get new ones above the largest id, which is a 64-bit integer.
+    """
     repeated = stored(docs.groupBy(id_col).count().where("count > 1").select(id_col), "repeated-ids")
     if repeated.isEmpty():
         return docs
-    again = join_few(docs, repeated, id_col).select(docs.columns).dropDuplicates([id_col])
-    return join_few(docs, repeated, id_col, "left_anti").unionByName(again)
+    again = join_few(docs, repeated, id_col).select(docs.columns).dropDuplicates([id_col, text_col])
+    again = stored(again.withColumn("_place", F.monotonically_increasing_id()), "shared-ids")
+    keepers = stored(again.groupBy(id_col).agg(F.min("_place").alias("_keeper")), "id-keepers")
+    above = docs.agg(F.max(id_col)).first()[0] + 1
+    own_id = F.when(F.col("_place") == F.col("_keeper"), F.col(id_col)).otherwise(F.col("_place") + above)
+    again = join_few(again, keepers, id_col).withColumn(id_col, own_id).select(docs.columns)
+    return join_few(docs, repeated, id_col, "left_anti").select(docs.columns).unionByName(again)

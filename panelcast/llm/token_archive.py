@@ -8,64 +8,75 @@ symbols left.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelcast.llm.byte_bpe import ByteEncoder
+from panelcast.llm.byte_bpe import kept_encoder
 from panelcast.llm.texts import documents, slices, with_global_start
 
 #: Ids in a block, if a document does not hold more.
 BLOCK_IDS = 1_000_000
-#: Times that pairs are replaced, and the occurrences in a block that make a pair a rule.
-ROUNDS = 4
+#: The occurrences in a block that make a pair a rule.
 FREQUENT = 12
 
 
-def replace_pairs(ids: np.ndarray, ends: np.ndarray, rounds: int = ROUNDS, frequent: int = FREQUENT):
-    """Compress ``ids`` of documents that end at ``ends`` (exclusive).
+def replace_pairs(ids: np.ndarray, ends: np.ndarray, frequent: int = FREQUENT):
+    """Compress ``ids`` of documents that end at ``ends`` (exclusive), until no pair is frequent.
 
     Returns the symbols, each document's end among them, the rules (one row: left, right)
     and the first rule's number. Rule r stands for symbol ``first + r``.
     """
-    symbols = ids.astype(np.int64)
+    n, symbols = len(ids), ids.astype(np.int64)
     first = new = int(symbols.max(initial=0)) + 1
     rules: list[np.ndarray] = []
-    closing = np.zeros(len(symbols), dtype=bool)
+    closing = np.zeros(n, dtype=bool)  # the last symbol of a document starts no pair
     closing[ends[ends > 0] - 1] = True
-    kept_ends = ends
-    for _ in range(rounds):
-        pairs = symbols[:-1] * new + symbols[1:]
+    # Symbols stay in their places and name their neighbours, so that a turn only costs what it changes.
+    after, before, stays = np.arange(1, n + 1), np.arange(-1, n - 1), np.ones(n, dtype=bool)
+    at, salt = np.flatnonzero(~closing), 0x9E3779B97F4A7C1
+    while len(at):
+        pairs = symbols[at] * new + symbols[after[at]]
         # Pairs are counted by a hash; of pairs with one hash, the last one may become a rule.
-        slots = (pairs * 0x9E3779B97F4A7C1 >> 40) & 0x3FFFF
-        slots[closing[:-1]] = 1 << 18
-        counts = np.bincount(slots, minlength=(1 << 18) + 1)
-        counts[-1] = 0
-        named = np.zeros(len(counts), dtype=np.int64)
-        named[slots] = pairs
-        found = (counts[slots] >= frequent) & (named[slots] == pairs)
-        if not found.any():
+        bits = min(18, max(10, len(at).bit_length()))
+        slots = (pairs * salt >> 40) & ((1 << bits) - 1)
+        salt += 0x2545F4914F6CDD2
+        often = np.bincount(slots, minlength=1 << bits)[slots] >= frequent
+        at, pairs, slots = at[often], pairs[often], slots[often]
+        if not len(at):
             break
+        named = np.zeros(1 << bits, dtype=np.int64)
+        named[slots] = pairs
+        found = named[slots] == pairs
         # Overlapping pairs stand in a row; from its start, every second one is replaced.
-        place = np.arange(len(pairs))
-        start = np.maximum.accumulate(np.where(found, -1, place))
-        found &= (place - start) % 2 == 1
-        at = np.flatnonzero(found)
-        number = np.zeros(len(counts), dtype=np.int64)
-        number[slots[at]] = 1
+        place = np.arange(len(at))
+        follows = np.zeros(len(at), dtype=bool)
+        follows[1:] = found[1:] & found[:-1] & (after[at[:-1]] == at[1:])
+        chosen = found & ((place - np.maximum.accumulate(np.where(follows, 0, place))) % 2 == 0)
+        left, slot = at[chosen], slots[chosen]
+        number = np.zeros(1 << bits, dtype=np.int64)
+        number[slot] = 1
         used = named[number > 0]
         rules.append(np.stack([used // new, used % new], axis=1))
-        symbols[at] = new + (np.cumsum(number) - 1)[slots[at]]
-        closing[at] = closing[at + 1]
-        stays = np.ones(len(symbols), dtype=bool)
-        stays[at + 1] = False
-        kept = np.concatenate([[0], np.cumsum(stays)])
-        symbols, closing, kept_ends = symbols[stays], closing[stays], kept[kept_ends]
+        right = after[left]
+        symbols[left] = new + (np.cumsum(number) - 1)[slot]
+        closing[left], stays[right] = closing[right], False
+        after[left] = after[right]
+        inner = after[left] < n
+        before[after[left][inner]] = left[inner]
         new += len(used)
-    return symbols, kept_ends, np.concatenate(rules) if rules else np.zeros((0, 2), np.int64), first
+        # Only pairs with a new symbol, and frequent ones that are left, can be frequent next time.
+        again = np.zeros(n, dtype=bool)
+        again[at] = again[left] = True
+        again[before[left][before[left] >= 0]] = True
+        at = np.flatnonzero(again & stays & ~closing)
+    kept = np.concatenate([[0], np.cumsum(stays)])
+    return symbols[stays], kept[ends], np.concatenate(rules) if rules else np.zeros((0, 2), np.int64), first
 
 
 def rule_lengths(rules: np.ndarray, first: int) -> np.ndarray:
@@ -78,15 +89,26 @@ def rule_lengths(rules: np.ndarray, first: int) -> np.ndarray:
     return lengths
 
 
-def expand(symbols: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
-    """The ids that ``symbols`` stand for."""
-    while (is_rule := symbols >= first).any():
-        places = np.cumsum(is_rule + 1) - 1 - is_rule
-        out = np.empty(len(symbols) + int(is_rule.sum()), dtype=np.int64)
-        out[places] = np.where(is_rule, rules[np.where(is_rule, symbols - first, 0), 0], symbols)
-        out[places[is_rule] + 1] = rules[symbols[is_rule] - first, 1]
-        symbols = out
-    return symbols
+def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first: int) -> np.ndarray:
+    """The ids that ``symbols`` stand for; the rules' ``lengths`` tell each part's place at once."""
+    sizes = symbol_sizes(symbols, lengths, first)
+    places = np.cumsum(sizes) - sizes
+    out = np.empty(int(sizes.sum()), dtype="<u4")
+    while len(symbols):
+        is_rule = symbols >= first
+        out[places[~is_rule]] = symbols[~is_rule]
+        places = places[is_rule]
+        left, right = rules[symbols[is_rule] - first].T
+        symbols = np.concatenate([left, right])
+        places = np.concatenate([places, places + symbol_sizes(left, lengths, first)])
+    return out
+
+
+def symbol_sizes(symbols: np.ndarray, lengths: np.ndarray, first: int) -> np.ndarray:
+    """How many ids each symbol stands for."""
+    sizes, is_rule = np.ones(len(symbols), dtype=np.int64), symbols >= first
+    sizes[is_rule] = lengths[symbols[is_rule] - first]
+    return sizes
 
 
 def write(
@@ -106,7 +128,7 @@ def write(
     kind = source.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, task, before = ByteEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        known, task, before = kept_encoder(tokenizer), TaskContext.get().partitionId(), 0
 
         def block() -> pa.RecordBatch:
             ends = np.cumsum([len(x) // 4 for x in ids])
@@ -146,36 +168,47 @@ def write(
     ).write.option("compression", "zstd").parquet(path)
 
 
-def read(spark: SparkSession, path: str) -> DataFrame:
+def read(spark: SparkSession, path: str, doc_ids: Sequence | None = None) -> DataFrame:
     """The documents of an archive: ``doc_id``, ``start`` (ids of all documents before it),
-    ``n_tokens`` and ``ids`` (binary: little-endian 32-bit integers)."""
+    ``n_tokens`` and ``ids`` (binary: little-endian 32-bit integers).
+
+    With ``doc_ids``, only those documents: no other symbol is expanded, and blocks without them are left out.
+    """
     blocks = with_global_start(spark.read.parquet(path), "part", "start", "n_ids")
     kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
+    if doc_ids is not None:
+        blocks = blocks.where(F.arrays_overlap("doc_ids", F.array(*map(F.lit, doc_ids)).cast(f"array<{kind}>")))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                rules = np.frombuffer(batch.column("rules")[i].as_py(), "<i4").reshape(-1, 2)
-                lengths = np.frombuffer(batch.column("rule_lengths")[i].as_py(), "<i4")
-                symbols = np.frombuffer(batch.column("symbols")[i].as_py(), "<i4")
-                first = batch.column("first_rule")[i].as_py()
-                # The lengths of all symbols give each document's place before anything is expanded.
-                is_rule = symbols >= first
-                sizes = np.ones(len(symbols), dtype=np.int64)
-                sizes[is_rule] = lengths[symbols[is_rule] - first]
-                ends = np.cumsum(sizes)[np.array(batch.column("symbol_ends")[i].as_py()) - 1]
-                ids = expand(symbols, rules, first).astype("<u4").tobytes()
-                starts = np.concatenate([[0], ends[:-1]])
-                docs = [ids[4 * a : 4 * b] for a, b in zip(starts, ends, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_ids")[i].values,
-                        pa.array(starts + batch.column("start")[i].as_py()),
-                        pa.array(ends - starts),
-                        pa.array(docs, pa.binary()),
-                    ],
-                    ["doc_id", "start", "n_tokens", "ids"],
-                )
+                yield documents_of(batch.slice(i, 1), doc_ids)
 
     columns = ["start", "doc_ids", "symbol_ends", "first_rule", "rules", "rule_lengths", "symbols"]
     return blocks.select(*columns).mapInArrow(run, f"doc_id {kind}, start bigint, n_tokens bigint, ids binary")
+
+
+def documents_of(block: pa.RecordBatch, doc_ids: Sequence | None = None) -> pa.RecordBatch:
+    """All documents of one block, or those among ``doc_ids``."""
+    integers = lambda name: np.frombuffer(block.column(name)[0].as_py(), "<i4")
+    symbols, rules, lengths = integers("symbols"), integers("rules").reshape(-1, 2), integers("rule_lengths")
+    first, names = block.column("first_rule")[0].as_py(), block.column("doc_ids")[0].values
+    symbol_ends = block.column("symbol_ends")[0].values.to_numpy()
+    # The lengths of all symbols give each document's place before anything is expanded.
+    ends = np.cumsum(symbol_sizes(symbols, lengths, first))[symbol_ends - 1]
+    starts = np.concatenate([[0], ends[:-1]])
+    sizes = ends - starts
+    if doc_ids is not None:
+        wanted = pc.is_in(names, pa.array(doc_ids, names.type)).to_numpy(zero_copy_only=False)
+        symbols = symbols[np.repeat(wanted, np.diff(symbol_ends, prepend=0))]
+        names, starts, sizes = names.filter(pa.array(wanted)), starts[wanted], sizes[wanted]
+    ids, cuts = expand(symbols, rules, lengths, first).tobytes(), 4 * np.concatenate([[0], np.cumsum(sizes)])
+    return pa.RecordBatch.from_arrays(
+        [
+            names,
+            pa.array(starts + block.column("start")[0].as_py()),
+            pa.array(sizes),
+            pa.array([ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
+        ],
+        ["doc_id", "start", "n_tokens", "ids"],
+    )
