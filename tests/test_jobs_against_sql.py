@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from panelcast.plans import cleaning, ingest, panels, profiles, real_time
+from panelcast.plans import cleaning, downturns, ingest, panels, profiles, real_time, revisions
 
 CASES = {
     "observations_latest": (ingest.observations_latest, ingest.OBSERVATIONS_LATEST_SQL,
@@ -41,6 +41,9 @@ CASES = {
     "latest_rows": (panels.latest_rows, panels.LATEST_ROWS_SQL, ["area_id"]),
     "smallest_growth": (panels.smallest_growth, panels.SMALLEST_GROWTH_SQL, ["area_id", "rank"]),
     "real_time_panel": (real_time.real_time_panel, real_time.REAL_TIME_PANEL_SQL, ["area_id", "quarter_start"]),
+    "downturn_periods": (downturns.downturn_periods, downturns.DOWNTURN_PERIODS_SQL, ["area_id", "first_quarter"]),
+    "first_release_reliability": (revisions.first_release_reliability, revisions.FIRST_RELEASE_RELIABILITY_SQL,
+                                  ["series_code", "field"]),
     "null_counts": (profiles.null_counts, profiles.NULL_COUNTS_SQL, ["column_name"]),
     "non_null_counts": (profiles.non_null_counts, profiles.NON_NULL_COUNTS_SQL,
                         ["gdp_sign", "column_name"]),
