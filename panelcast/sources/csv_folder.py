@@ -20,8 +20,8 @@ CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": True, "recursiveFileLoo
 
 
 def file_name() -> Column:
-    """The file that a record is from, or the folder that holds the file's parts."""
-    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+    """The name of the file at ``_path``, or of the folder that holds the file's parts."""
+    path = F.url_decode(F.regexp_replace("_path", r"\+", "%2B"))
     return F.regexp_extract(path, r"([^/]+?)(/part-[^/]*)?$", 1)
 
 
@@ -36,17 +36,18 @@ def read_records(spark: SparkSession, folder: str, sep: str = ",") -> DataFrame:
     )
     top = top.groupBy("_path").agg(F.min_by("value", "_at").alias("_header"))
     names = F.transform(F.split("_header", F.lit(f"[{sep}]")), lambda c: F.trim(F.regexp_replace(c, '^﻿?"?|"?\\s*$', "")))
-    top = top.select("_path", names.alias("_names")).checkpoint()
+    top = top.select("_path", file_name().alias("file_name"), names.alias("_names")).checkpoint()
     width = top.agg(F.max(F.size("_names"))).first()[0] or 1
     places = [f"_c{i}" for i in range(width)]
     records = (
         spark.read.options(**CSV_OPTIONS, header=True, enforceSchema=True, sep=sep)
         .schema(", ".join(f"{c} string" for c in places))
         .csv(folder)
-        .select(F.col("_metadata.file_path").alias("_path"), file_name().alias("file_name"), F.array(*places).alias("_fields"))
+        .select(F.col("_metadata.file_path").alias("_path"), F.array(*places).alias("_fields"))
     )
     fields = F.map_from_arrays("_names", F.slice("_fields", F.lit(1), F.size("_names")))
-    return records.join(top, "_path").select("file_name", fields.alias("fields"))
+    # One short row a file goes to the records; joined by a shuffle, all records of a file would land in one task.
+    return records.join(F.broadcast(top), "_path").select("file_name", fields.alias("fields"))
 
 
 def load_folder(

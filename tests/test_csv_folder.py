@@ -47,3 +47,12 @@ def test_columns_go_by_name_and_quoted_breaks_stay_in_a_field(spark, tmp_path):
         ("claim_weeks.csv", "empty_date"),
         ("other.csv", "no_date_column"),
     ]
+
+
+def test_records_stay_in_the_tasks_that_read_them(spark, tmp_path):
+    (tmp_path / "rate.csv").write_text("area_code,date_text,value\nbb-1,2001-01-01,4.5\n")
+    readings, quarantine = load_folder(spark, str(tmp_path))
+    assert (readings.count(), quarantine.count()) == (1, 0)
+    for table in (readings, quarantine):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
