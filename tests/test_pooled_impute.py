@@ -81,3 +81,13 @@ def test_job_keeps_present_cells(spark, sf0001):
         before = panel[r["area_id"], r["quarter_start"]]
         assert all(before[c] is None or r[c] == before[c] for c in linear.IMPUTED)
         assert r["n_imputed"] == sum(before[c] is None and r[c] is not None for c in linear.IMPUTED)
+
+
+def test_rows_with_a_narrow_column_only_are_compared_with_few(spark):
+    rng = np.random.default_rng(2)
+    values = rng.normal(0, 1, (4000, 3)) * [1000, 300, 1]
+    rows = [(i, *(None if i % 40 == 0 and c < 2 else float(v) for c, v in enumerate(x))) for i, x in enumerate(values)]
+    df = spark.createDataFrame(rows, "id int, a double, b double, c double")
+    found = pooled_impute.pooled_neighbours(df, ["id"], ["a", "b", "c"], block_rows=50)
+    gaps = found.groupBy("id", "_cell").max("_compared").collect()
+    assert len(gaps) == 200 and sum(g[2] for g in gaps) < 200 * 4000 / 8
