@@ -91,3 +91,20 @@ def test_rows_with_a_narrow_column_only_are_compared_with_few(spark):
     found = pooled_impute.pooled_neighbours(df, ["id"], ["a", "b", "c"], block_rows=50)
     gaps = found.groupBy("id", "_cell").max("_compared").collect()
     assert len(gaps) == 200 and sum(g[2] for g in gaps) < 200 * 4000 / 8
+
+
+def test_few_distances_are_computed_for_scattered_rows(monkeypatch):
+    rng = np.random.default_rng(4)
+    donors = rng.normal(0, 100, (20_000, 3))
+    tree = pooled_impute.cut_tree(donors, [0, 1, 2], 500)
+    numbers = pooled_impute.block_numbers(tree, donors)
+    members = [np.flatnonzero(numbers == n) for n in np.unique(numbers)]
+    lows, highs = (np.array([f(donors[m], axis=0) for m in members]) for f in (np.min, np.max))
+    rows = rng.normal(0, 100, (30, 3))
+    rows[:, 2] = np.nan
+    computed, scaled = [], pooled_impute.scaled
+    monkeypatch.setattr(pooled_impute, "scaled", lambda gap: computed.append(gap.size // 3) or scaled(gap))
+    row, cell, distance, donor, _ = pooled_impute.nearest_donors(rows, donors, members, lows, highs, 2)
+    every = np.round(scaled(rows[:, None] - donors), pooled_impute.DECIMALS)
+    assert donor.tolist() == np.argsort(every, axis=1, kind="stable")[:, :2].ravel().tolist()
+    assert set(cell) == {2} and sum(computed) < len(rows) * len(donors) / 50
