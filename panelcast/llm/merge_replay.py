@@ -20,13 +20,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.byte_bpe import LATIN_WORD, PUNCTUATION
+from panelcast.llm.byte_bpe import ENTRY_BYTES, LATIN_WORD, PUNCTUATION
 from panelcast.llm.texts import documents, slices
 
 #: The split pattern that the public byte-level rank files are used with.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Stretches whose ids a worker keeps; when full, it starts anew.
-KEPT_STRETCHES = 900_000
+#: Bytes that a worker's remembered stretches may take; when full, it starts anew.
+KEPT_BYTES = 64 << 20
 #: A space with white space after it, for Arrow; and where to cut texts that have one: before single spaces.
 SPACE_RUN = r" [\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 BEFORE_SPACE = regex.compile(r"(?<=[^\s\x1c-\x1f\x85])(?= )")
@@ -176,6 +176,7 @@ class ReplayedWords(dict):
     def __init__(self, path: str, pattern: str):
         super().__init__()
         self.ranks, self.split = Ranks(path), regex.compile(pattern)
+        self.held = 0
 
     def learn(self, stretches: set[str]) -> None:
         """Add the ids of stretches; the distinct words in them are merged together."""
@@ -200,10 +201,12 @@ class ReplayedWords(dict):
 
     def known(self, stretches: list[str]) -> list[bytes]:
         new = set(stretches).difference(self)
-        if len(self) + len(new) > KEPT_STRETCHES:
+        if self.held > KEPT_BYTES:
             self.clear()
-            new = set(stretches)
+            self.held, new = 0, set(stretches)
+        before = len(self)
         self.learn(new)
+        self.held += ENTRY_BYTES * (len(self) - before) + sum(len(x) + len(self[x]) for x in new)
         return [*map(self.__getitem__, stretches)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

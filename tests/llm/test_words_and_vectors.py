@@ -43,6 +43,15 @@ def test_replayed_merges_equal_the_library():
         assert found.tolist() == expected.encode_ordinary(text)
 
 
+def test_long_stretches_are_not_kept_for_ever(monkeypatch):
+    monkeypatch.setattr(merge_replay, "KEPT_BYTES", 10_000)
+    known, expected = merge_replay.ReplayedWords(rank_file(), merge_replay.SPLIT), library()
+    for i in range(8):
+        text = f"{i}-" * 2000 + " end"  # invented
+        assert known.encode(pa.array([text]))[0].tolist() == expected.encode(text)
+        assert sum(map(len, known)) < 20_000
+
+
 def test_replayed_documents_decode_to_their_bytes(spark):
     """Extra columns have names that are used inside."""
     texts = [None, "", *random_texts(50), "same", "same"]
