@@ -26,29 +26,26 @@ READINGS_SCHEMA = T.StructType(
         T.StructField("value", T.DoubleType()),
     ]
 )
-MONTH = "load_month"
 
 
 def readings_table(spark: SparkSession, path: str) -> AppendedTable:
-    """The readings delivered to ``path``, in one folder for each month of loading."""
-    schema = T.StructType([*READINGS_SCHEMA.fields, T.StructField(MONTH, T.DateType())])
-    return AppendedTable(spark, path, schema, current_readings, MONTH)
-
-
-def with_month(rows: DataFrame) -> DataFrame:
-    return rows.select(*OBSERVATION_COLUMNS, F.trunc("loaded_at", "month").alias(MONTH))
+    """The readings delivered to ``path``."""
+    return AppendedTable(spark, path, READINGS_SCHEMA, current_readings)
 
 
 def merge_observations(table: AppendedTable, observations: DataFrame) -> DataFrame:
     """Add the observations that ``table`` does not hold yet; returns the current readings.
 
-    Rows are told by ``obs_id`` within the months of loading that occur in ``observations``, so a
-    row that arrives late on a day already merged is added, and a second run adds nothing.
+    Rows are told by ``obs_id`` within the days of loading that ``observations`` spans, so a row
+    that arrives late on a day already merged is added, and a second run adds nothing. Into an
+    empty table the rows go as they are, without a shuffle.
     """
-    rows = with_month(observations)
-    months = [r[0] for r in rows.select(MONTH).distinct().collect()]
-    held = table.rows().where(F.col(MONTH).isin(months)).select("obs_id")
-    new = rows.join(held, "obs_id", "left_anti").select(*rows.columns)
+    new = observations.select(*[F.col(f.name).cast(f.dataType) for f in READINGS_SCHEMA.fields])
+    held = table.rows()
+    if not held.isEmpty():
+        first, last = new.agg(F.to_date(F.min("loaded_at")), F.to_date(F.max("loaded_at"))).first()
+        spanned = (F.col("loaded_at") >= F.lit(first)) & (F.col("loaded_at") < F.date_add(F.lit(last), 1))
+        new = new.join(held.where(spanned).select("obs_id"), "obs_id", "left_anti").select(*new.columns)
     if not new.isEmpty():
         table.append(new)
     return table.current()
@@ -58,4 +55,4 @@ def stream_current_readings(
     stream: DataFrame, table: AppendedTable, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start a query that adds every row of ``stream`` to ``table``."""
-    return table.follow(with_month(stream), checkpoint, "append", available_now)
+    return table.follow(stream.select(*OBSERVATION_COLUMNS), checkpoint, "append", available_now)

@@ -70,3 +70,17 @@ def test_a_new_checkpoint_loses_and_repeats_nothing(spark):
         stream = spark.readStream.schema(READINGS_SCHEMA).parquet(f"{root}/{part}")
         stream_current_readings(stream, table, f"{root}/checkpoint-{part}").awaitTermination()
     assert _rows(table.current()) == _rows(current_readings(obs))
+
+
+def test_a_merge_writes_rows_of_many_months_as_they_lie(spark):
+    """The load times span sixteen months; the rows lie in one partition and go into one file."""
+    table = readings_table(spark, new_folder(spark, "test_files"))
+    merge_observations(table, _obs(spark).coalesce(1))
+    assert len(table.rows().inputFiles()) == 1
+    assert table.rows().count() == 7
+
+
+def test_current_readings_carry_the_release_order_once(spark):
+    """No aggregation buffers that hold each row beside its order."""
+    plan = current_readings(_obs(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "WindowGroupLimit" in plan
