@@ -27,7 +27,7 @@ from panelcast.operators.series import filled_forward, ordered_window
 from panelcast.operators.topk import skip_first_per_key
 from panelcast.plans.cleaning import trimmed_rows
 from panelcast.plans.ingest import write_table
-from panelcast.plans.panel import build_panel, extend_panel, file_indicators
+from panelcast.plans.panel import claims_by_area, extend_panel, file_indicators, in_panel, panel_with_claims
 from panelcast.plans.panels import QUARTERLY_PANEL_SQL, extended_panel, panel
 from panelcast.sources.nowcast_inputs import NOWCAST_FEATURES, latest_submissions
 from panelcast.sources.store import first_releases
@@ -435,10 +435,13 @@ def nowcast_revision_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     current estimate minus the first-release one.
     """
     store = Store(spark, base_dir)
-    files = file_indicators(store.indicator_files, store.series_catalog, store.areas)
+    # Both panels take the same claims and file indicators.
+    files = materialize(file_indicators(store.indicator_files, store.series_catalog, store.areas))
+    claims = materialize(claims_by_area(store.claim_weeks, store.areas))
     fits = {}
-    for name, obs in (("first", first_releases(store.observations)), ("current", store.observations)):
-        ext = extend_panel(build_panel(obs, store.claim_weeks, store.areas), files)
+    observed = store.observations.where(in_panel())
+    for name, obs in (("first", first_releases(observed)), ("current", observed)):
+        ext = extend_panel(panel_with_claims(obs, claims), files)
         fits[name], _ = pooled_fit(ext.withColumn("quarter", F.col("quarter").cast("double")), EXTENDED_FEATURES)
     latest, _ = latest_submissions(store.nowcast_inputs, store.areas)
     first, current = en.predict_column(fits["first"]), en.predict_column(fits["current"])

@@ -18,7 +18,7 @@ How the panel is put together:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import calendar_quarter, calendar_year, growth_sign, quarter_start
@@ -79,13 +79,18 @@ FILE_INDICATORS = {
 }
 
 
-def panel_readings(observations: DataFrame) -> DataFrame:
-    """Current readings of the panel's series, with their quarter."""
+def in_panel() -> Column:
+    """Whether an observation belongs to one of the panel's series."""
     wanted = None
     for code, field, _ in PANEL_SERIES.values():
         hit = (F.col("series_code") == code) & (F.col("field") == field)
         wanted = hit if wanted is None else wanted | hit
-    rows = observations.where(wanted)
+    return wanted
+
+
+def panel_readings(observations: DataFrame) -> DataFrame:
+    """Current readings of the panel's series, with their quarter."""
+    rows = observations.where(in_panel())
     readings = current_readings(rows, columns=("area_id", "series_code", "field", "obs_date", "value"))
     return readings.withColumn("quarter_start", quarter_start("obs_date"))
 
@@ -138,8 +143,13 @@ def with_growth_columns(panel: DataFrame) -> DataFrame:
 
 def build_panel(observations: DataFrame, claim_weeks: DataFrame, areas: DataFrame) -> DataFrame:
     """The quarterly panel with the columns of ``PANEL_COLUMNS``, lazily."""
+    return panel_with_claims(observations, claims_by_area(claim_weeks, areas))
+
+
+def panel_with_claims(observations: DataFrame, claims: DataFrame) -> DataFrame:
+    """:func:`build_panel` from quarterly mean claims that :func:`claims_by_area` has worked out."""
     indicators = quarterly_indicators(panel_readings(observations))
-    panel = indicators.join(claims_by_area(claim_weeks, areas), list(PANEL_KEY), "left")
+    panel = indicators.join(claims, list(PANEL_KEY), "left")
     return with_growth_columns(panel).select(*PANEL_COLUMNS)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from panelcast.plans import linear
+from panelcast.sources import claims
 from panelcast.sources.store import first_releases
 
 from test_incremental import _obs
@@ -35,3 +36,16 @@ def test_current_estimate_matches_nowcast_scoring(spark, sf001):
         if want is not None:
             assert math.isclose(r["current_estimate"], want, rel_tol=1e-9, abs_tol=1e-12)
             assert math.isclose(r["revision_impact"], r["current_estimate"] - r["first_release_estimate"], abs_tol=1e-12)
+
+
+def test_both_panels_take_the_same_claims(spark, odd, monkeypatch):
+    """Revisions concern observations only, so the claims are worked out once."""
+    worked_out, original = [], claims.quarterly_mean
+
+    def quarterly_mean(claim_weeks):
+        worked_out.append(claim_weeks)
+        return original(claim_weeks)
+
+    monkeypatch.setattr(claims, "quarterly_mean", quarterly_mean)
+    assert linear.nowcast_revision_impact(spark, odd).count() > 0
+    assert len(worked_out) == 1
