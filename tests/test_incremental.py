@@ -9,7 +9,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from panelcast.plans.panel import build_panel
 from panelcast.sources.store import current_readings
+from panelcast.streaming import panel_refresh
 from panelcast.streaming.readings import (
     READINGS_SCHEMA,
     merge_observations,
@@ -84,3 +86,32 @@ def test_current_readings_carry_the_release_order_once(spark):
     """No aggregation buffers that hold each row beside its order."""
     plan = current_readings(_obs(spark))._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan and "WindowGroupLimit" in plan
+
+
+def test_a_refresh_reads_only_the_touched_quarters(spark, monkeypatch):
+    """A revised quarter changes its own row and the growth after it; other quarters are not rebuilt."""
+    d, t = dt.date, dt.datetime
+    quarters = [d(2020, 1, 1), d(2020, 4, 1), d(2020, 7, 1), d(2020, 10, 1)]
+    rows = [(i, 7, "gdp_real", "value", q, d(2021, 1, 1), t(2021, 1, 1), 100.0 + i) for i, q in enumerate(quarters)]
+    first = spark.createDataFrame(rows, READINGS_SCHEMA)
+    revised = spark.createDataFrame(
+        [(9, 7, "gdp_real", "value", quarters[1], d(2021, 2, 1), t(2021, 2, 1), 150.0)], READINGS_SCHEMA
+    )
+    claims = spark.createDataFrame([], "area_code string, week_text string, initial_claims double, "
+                                   "quarter_text string, quarter_start_text string, footnote string")
+    areas = spark.createDataFrame([(7, "AA")], "area_id long, area_code string")
+    rebuilt = []
+
+    def build(observations, *others):
+        panel = build_panel(observations, *others)
+        rebuilt.append(sorted(r["quarter_start"] for r in panel.collect()))
+        return panel
+
+    monkeypatch.setattr(panel_refresh, "build_panel", build)
+    table = panel_refresh.panel_table(spark, new_folder(spark, "test_quarters"))
+    panel_refresh.refresh(table, first, claims, first, claims, areas, ["a"])
+    delivered = first.unionByName(revised)
+    got = panel_refresh.refresh(table, delivered, claims, revised, claims, areas, ["b"])
+    assert rebuilt == [quarters, [quarters[1]]]
+    want = build_panel(delivered, claims, areas)
+    assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
