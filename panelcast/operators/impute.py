@@ -22,7 +22,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,47 +31,59 @@ from pyspark.sql import types as T
 from panelcast.workspace import checkpoint_root
 
 
-def _distances(X: np.ndarray, present: np.ndarray, r: int) -> np.ndarray:
-    """Distances from row r to every row; NaN where no column is shared."""
+# Rows whose distances are held at once; with n rows in a group, a block takes about 4 kB times n.
+BLOCK = 256
+
+
+def _distances(X: np.ndarray, present: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Distances from each of ``rows`` to every row; infinite where no column is shared."""
     p = X.shape[1]
-    both = present & present[r]
-    m = both.sum(axis=1)
-    diff = np.where(both, X - X[r], 0.0)
-    d2 = (diff * diff).sum(axis=1)
+    total, shared = np.zeros((len(rows), len(X))), np.zeros((len(rows), len(X)))
+    for c in range(p):
+        diff = X[rows, c][:, None] - X[:, c]
+        both = present[rows, c][:, None] & present[:, c]
+        total += np.where(both, diff * diff, 0.0)
+        shared += both
     with np.errstate(divide="ignore", invalid="ignore"):
-        d = np.sqrt(p / m * d2)
-    d[m == 0] = np.nan
-    return d
+        d = np.sqrt(p / shared * total)
+    # A distance too large for a number is still one, unlike that to a row without a shared column.
+    return np.where((shared == 0) | np.isnan(d), np.inf, np.minimum(d, np.finfo(float).max))
+
+
+def _nearest_means(d: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
+    """Each row's mean over its k nearest donors, the earlier one first among equals; NaN without donors."""
+    at, total, found = np.arange(len(d)), np.zeros(len(d)), np.zeros(len(d))
+    for _ in range(min(k, len(values))):
+        nearest = d.argmin(axis=1)
+        near = np.isfinite(d[at, nearest])
+        total += np.where(near, values[nearest], 0.0)
+        found += near
+        d[at, nearest] = np.inf
+    return np.divide(total, found, out=np.full(len(d), np.nan), where=found > 0)
 
 
 def knn_fill(X: np.ndarray, k: int = 2, past_only: bool = False) -> np.ndarray:
     """Fill NaN cells of ``X`` (rows in tie-break order) by the rules above.
 
-    With ``past_only`` a row takes nothing from the rows after it, means included.
+    With ``past_only`` a row takes nothing from the rows after it, means included. All the gaps of a
+    column are filled together, so the work is a few array operations a column, not some for each gap.
     """
     out = X.copy()
     present = ~np.isnan(X)
-    n = X.shape[0]
-    col_mean = np.array(
-        [X[present[:, c], c].mean() if present[:, c].any() else np.nan for c in range(X.shape[1])]
-    )
-    order = np.arange(n)
-    for r in np.flatnonzero(~present.all(axis=1)):
-        d = _distances(X, present, r)
+    gaps = np.flatnonzero(~present.all(axis=1))
+    for start in range(0, len(gaps), BLOCK):
+        rows = gaps[start : start + BLOCK]
+        d = _distances(X, present, rows)
         if past_only:
-            d[r:] = np.nan
-        for c in np.flatnonzero(~present[r]):
-            ok = present[:, c] & ~np.isnan(d)
-            ok[r] = False
-            if ok.any():
-                idx = np.flatnonzero(ok)
-                ranked = idx[np.lexsort((order[idx], d[idx]))][:k]
-                out[r, c] = X[ranked, c].mean()
-            elif past_only:
-                earlier = X[:r, c][present[:r, c]]
-                out[r, c] = earlier.mean() if len(earlier) else np.nan
-            else:
-                out[r, c] = col_mean[c]
+            d[np.arange(len(X)) >= rows[:, None]] = np.inf
+        for c in np.flatnonzero(~present[rows].all(axis=0)):
+            lacking, donors = np.flatnonzero(~present[rows, c]), np.flatnonzero(present[:, c])
+            if len(donors):
+                filled = _nearest_means(d[np.ix_(lacking, donors)], X[donors, c], k)
+                for i in np.flatnonzero(np.isnan(filled)):
+                    known = X[donors[donors < rows[lacking[i]]] if past_only else donors, c]
+                    filled[i] = known.mean() if len(known) else np.nan
+                out[rows[lacking], c] = filled
     return out
 
 
@@ -97,16 +110,17 @@ def knn_impute(
         + [T.StructField(count_col, T.IntegerType(), False)]
     )
 
-    def impute_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
-        X = pdf[columns].to_numpy(dtype=float, na_value=np.nan)
+    def impute_group(group: pa.Table) -> pa.Table:
+        group = group.take(pc.sort_indices(group[order]))
+        X = np.stack([group[c].to_numpy() for c in columns]).T
         filled = knn_fill(X, k, past_only)
-        was_missing = np.isnan(X)
-        pdf[columns] = filled
-        pdf[count_col] = (was_missing & ~np.isnan(filled)).sum(axis=1).astype("int32")
-        return pdf[[f.name for f in schema.fields]]
+        counts = (np.isnan(X) & ~np.isnan(filled)).sum(axis=1)
+        values = {c: pa.array(filled[:, i], from_pandas=True) for i, c in enumerate(columns)}
+        kept = [values[f.name] if f.name in values else group[f.name] for f in fields]
+        return pa.table([*kept, pa.array(counts, pa.int32())], names=schema.names)
 
-    return selected.groupBy(*entity).applyInPandas(impute_group, schema)
+    # Arrow tables pass dates and carried columns on as they are, which takes less time than the filling.
+    return selected.groupBy(*entity).applyInArrow(impute_group, schema)
 
 
 def sampled_donor_impute(
