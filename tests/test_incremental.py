@@ -88,6 +88,12 @@ def test_current_readings_carry_the_release_order_once(spark):
     assert "SortAggregate" not in plan and "WindowGroupLimit" in plan
 
 
+def test_current_readings_are_sorted_by_number_first(spark):
+    """Rows of one area are told apart by a hash of their key, not by comparing its text."""
+    plan = current_readings(_obs(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [_hash#" in plan
+
+
 def test_a_refresh_reads_only_the_touched_quarters(spark, monkeypatch):
     """A revised quarter changes its own row and the growth after it; other quarters are not rebuilt."""
     d, t = dt.date, dt.datetime
