@@ -62,6 +62,18 @@ def test_moments_do_not_depend_on_partitioning(spark):
     assert np.allclose(one.cov, many.cov) and np.allclose(one.mean, many.mean)
 
 
+def test_pooled_moments_equal_numpy_and_keep_constants_constant(spark):
+    """Made-up rows: one column never changes, one row is incomplete."""
+    r = random.Random(4)
+    rows = [(r.gauss(1e6, 1), 0.1, r.gauss(0, 1)) for _ in range(90)]
+    df = spark.createDataFrame([*rows, (None, 0.1, 5.0)], "a double, b double, y double").repartition(7)
+    m, want = en.pooled_moments(df, ["a", "b"], "y"), np.array(rows)
+    assert m.n == 90 and m.comoment[1].tolist() == [0.0, 0.0, 0.0]
+    np.testing.assert_allclose(m.mean, want.mean(axis=0))
+    np.testing.assert_allclose(m.cov, np.cov(want.T, bias=True), atol=1e-9)
+    assert en.pooled_moments(df.where("false"), ["a", "b"], "y").n == 0
+
+
 def _brute_knn(rows, k):
     """Per missing cell: mean of the k nearest rows having that column (nan-euclidean)."""
     p = len(rows[0])
